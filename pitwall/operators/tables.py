@@ -115,15 +115,34 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def partition_folders(spark: SparkSession, path: str, spec: TableSpec, partitions) -> list[str]:
+    """Folders of the given partition values that exist, found with one listing of the
+    table's top folder (never a recursive listing of the whole table)."""
+    fs, root = _fs(spark, path)
+    wanted = {f"{spec.partition_col}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in partitions}
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name in wanted:
+            found.append(f"{path.rstrip('/')}/{name}")
+    return sorted(found)
+
+
 def read_stored(spark: SparkSession, path: str, spec: TableSpec, partitions=None) -> DataFrame:
     """Stored rows including the hidden partition column; empty if the table is missing.
 
-    ``partitions`` restricts the scan to those partition values (static pruning)."""
+    ``partitions`` restricts the read to those partition values: only their folders are
+    listed and scanned, so touching a few partitions of a large table costs only them."""
     if not table_exists(spark, path):
         return empty(spark, spec.storage_schema)
-    df = spark.read.schema(spec.storage_schema).parquet(path)
-    if partitions is not None:
-        df = df.where(F.col(spec.partition_col).isin(list(partitions)))
+    reader = spark.read.schema(spec.storage_schema)
+    if partitions is None:
+        df = reader.parquet(path)
+    else:
+        folders = partition_folders(spark, path, spec, partitions)
+        if not folders:
+            return empty(spark, spec.storage_schema)
+        df = reader.option("basePath", path).parquet(*folders)
     # Partition columns come back last; restore the declared order.
     return df.select(*[f.name for f in spec.storage_schema.fields])
 
@@ -175,16 +194,17 @@ def touched_partitions(df: DataFrame, spec: TableSpec) -> list:
     return sorted((r[0] for r in rows), key=lambda v: (v is None, v))
 
 
-def upsert(spark: SparkSession, source: DataFrame, path: str, spec: TableSpec) -> None:
+def upsert(spark: SparkSession, source: DataFrame, path: str, spec: TableSpec, partitions=None) -> None:
     """Keyed upsert of ``source`` into the table at ``path``.
 
     Reads only the partitions the source touches, replaces matched rows whole,
     inserts new ones, and rewrites just those partitions.  The source must hold each
-    key at most once."""
+    key at most once.  ``partitions`` lists the touched partition values when the
+    caller already knows them (saves one pass over the source)."""
     if not spec.keys or not spec.partition_col:
         raise ValueError(f"{spec.name}: upsert needs keys and a partitioned table")
     src = _conform(source, spec)
-    parts = touched_partitions(source, spec)
+    parts = touched_partitions(source, spec) if partitions is None else sorted(partitions)
     if not parts:
         return
     target = read_stored(spark, path, spec, parts)
@@ -199,9 +219,10 @@ def merge_update(
     spec: TableSpec,
     update_cols,
     now: Column,
+    partitions=None,
 ) -> None:
     """Keyed merge updating only ``update_cols`` (plus audit dates) of matched rows."""
-    parts = touched_partitions(source, spec)
+    parts = touched_partitions(source, spec) if partitions is None else sorted(partitions)
     if not parts:
         return
     target = read_stored(spark, path, spec, parts).select(*spec.columns)

@@ -95,10 +95,25 @@ def ingest_dimension(raw: DataFrame, f: Feed, wh: Warehouse, data_source: str, n
     return {"table_name": f.table, "rows_read": n, "rows_written": n, "rows_quarantined": 0}
 
 
+def label_counts(labelled: DataFrame, partition: Column):
+    """One small job: rows per label, and the partitions the rows to write touch.
+
+    Returns ({label: rows}, [partition values of rows to write])."""
+    rows = labelled.groupBy(F.col(REASON), partition.alias("_part")).count().collect()
+    counts: dict = {}
+    parts = set()
+    for reason, part, n in rows:
+        counts[reason] = counts.get(reason, 0) + n
+        if reason is None:
+            parts.add(part)
+    return counts, sorted(parts, key=lambda v: (v is None, v))
+
+
 def ingest_fact(raw: DataFrame, f: Feed, wh: Warehouse, data_source: str, now=None) -> dict:
+    spec = wh.spec(f.table)
     labelled = classify_fact_delivery(raw, f).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = {r[0]: r[1] for r in labelled.groupBy(REASON).count().collect()}
+        counts, parts = label_counts(labelled, spec.partition_value(F.col("raceId")))
         rows_read = sum(counts.values())
         good, bad = split_rejects(labelled, REASON)
         rejected = sum(v for k, v in counts.items() if k in REJECTED)
@@ -106,7 +121,7 @@ def ingest_fact(raw: DataFrame, f: Feed, wh: Warehouse, data_source: str, now=No
         if rejected:
             wh.write_quarantine(f.table, quarantine_rows(bad, f.name, f.raw_columns))
         if written:
-            store.upsert(wh.spark, conform(good, f, data_source, now), wh.path(f.table), wh.spec(f.table))
+            store.upsert(wh.spark, conform(good, f, data_source, now), wh.path(f.table), spec, parts)
     finally:
         labelled.unpersist()
     return {"table_name": f.table, "rows_read": rows_read, "rows_written": written,

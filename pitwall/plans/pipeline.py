@@ -79,8 +79,16 @@ def refresh_presentation(spark: SparkSession, wh: Warehouse, file_date: str,
 
 
 def table_counts(wh: Warehouse) -> list[tuple[str, int]]:
-    """Row count of every stored table (0 for a table not yet created)."""
-    return [(name, wh.read(name).count() if wh.exists(name) else 0) for name in STORED_TABLES]
+    """Row count of every stored table (0 for a table not yet created), in one job."""
+    parts = [wh.read(name).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+             for name in STORED_TABLES if wh.exists(name)]
+    found = {}
+    if parts:
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        found = {r[0]: r[1] for r in union.collect()}
+    return [(name, int(found.get(name, 0))) for name in STORED_TABLES]
 
 
 def apply_delivery(source, wh: Warehouse, file_date: str, data_source: str = DEFAULT_DATA_SOURCE,

@@ -22,7 +22,7 @@ from pitwall.functions.columns import position_score, truncate_to_int, wins
 from pitwall.operators import tables as store
 from pitwall.operators.keys import REJECTED, classify_keys, split_rejects
 from pitwall.operators.merge import upsert_rows
-from pitwall.plans.ingest import REASON, load_time, quarantine_rows
+from pitwall.plans.ingest import REASON, label_counts, load_time, quarantine_rows
 from pitwall.plans.layout import Warehouse
 
 SCORED_POSITIONS = 10  # finishes scored by calculated_race_results: 10 points for 1st ... 1 for 10th
@@ -124,14 +124,14 @@ def _write_batch(wh: Warehouse, table: str, batch: DataFrame, keys, file_date: s
     the caller unpersists the labelled batch after writing."""
     cols = [c for c in batch.columns if c not in ("created_date", "updated_date")]
     labelled = classify_keys(batch.select(*cols), keys, REASON).persist()
-    counts = {r[0]: r[1] for r in labelled.groupBy(REASON).count().collect()}
+    counts, parts = label_counts(labelled, wh.spec(table).partition_value())
     good, bad = split_rejects(labelled, REASON)
     rejected = sum(v for k, v in counts.items() if k in REJECTED)
     if rejected:
         wh.write_quarantine(
             table, quarantine_rows(bad.withColumn("file_date", F.lit(file_date)), table, cols)
         )
-    return good, counts.get(None, 0), rejected, labelled
+    return good, counts.get(None, 0), rejected, labelled, parts
 
 
 def refresh_race_results(wh: Warehouse, file_date: str, now: Column | None = None) -> dict:
@@ -142,10 +142,10 @@ def refresh_race_results(wh: Warehouse, file_date: str, now: Column | None = Non
         wh.read("drivers"), wh.read("constructors"), now,
     )
     spec = wh.spec("race_results")
-    good, written, rejected, labelled = _write_batch(wh, "race_results", batch, spec.keys, file_date)
+    good, written, rejected, labelled, parts = _write_batch(wh, "race_results", batch, spec.keys, file_date)
     try:
         if written:
-            store.upsert(wh.spark, good.withColumn("created_date", now), wh.path("race_results"), spec)
+            store.upsert(wh.spark, good.withColumn("created_date", now), wh.path("race_results"), spec, parts)
     finally:
         labelled.unpersist()
     return {"table_name": "race_results", "rows_written": written, "seasons_refreshed": 0,
@@ -189,12 +189,12 @@ def refresh_calculated_race_results(wh: Warehouse, file_date: str, now: Column |
         _delivery_results(wh, file_date), wh.read("races"), wh.read("drivers"), wh.read("constructors")
     )
     spec = wh.spec("calculated_race_results")
-    good, written, rejected, labelled = _write_batch(wh, "calculated_race_results", batch, spec.keys,
-                                                     file_date)
+    good, written, rejected, labelled, parts = _write_batch(wh, "calculated_race_results", batch,
+                                                            spec.keys, file_date)
     try:
         if written:
             store.merge_update(wh.spark, good, wh.path("calculated_race_results"), spec,
-                               ["position", "points", "calculated_points"], now)
+                               ["position", "points", "calculated_points"], now, parts)
         elif not wh.exists("calculated_race_results"):
             store.refresh(store.empty(wh.spark, spec.schema), wh.path("calculated_race_results"), spec)
     finally:
