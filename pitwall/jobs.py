@@ -233,3 +233,47 @@ late_fact_rows = _on_feeds(quality.late_fact_rows)
 corrected_results = _on_feeds(quality.corrected_results)
 dedupe_results_batch = _on_feeds(quality.dedupe_results_batch)
 dimension_changes = _on_feeds(quality.dimension_changes)
+
+
+# ---------------------------------------------------------------- alternative loads
+
+
+def run_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder under the shared scratch location for one run's own output."""
+    import uuid
+
+    return f"{scratch_root(spark)}/pitwall-runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def overwrite_result_partitions(spark, source_dir):
+    """Results loaded by replacing whole races per delivery instead of merging."""
+    from pitwall.plans import alternatives
+
+    path = run_folder(spark, "results-by-overwrite")
+    return alternatives.overwrite_result_partitions(spark, feeds(spark, source_dir), path)
+
+
+def drop_and_append_results(spark, source_dir):
+    """Results loaded by dropping each delivery's race partitions, then appending."""
+    from pitwall.plans import alternatives
+
+    path = run_folder(spark, "results-by-drop-append")
+    return alternatives.drop_and_append_results(spark, feeds(spark, source_dir), path)
+
+
+def rebuild_presentation_full(spark, source_dir):
+    """Rebuild the reporting tables in one pass and count differences to the maintained ones."""
+    from pitwall.plans import alternatives
+
+    wh = warehouse(spark, source_dir)
+    paths = alternatives.rebuild_presentation(wh, run_folder(spark, "rebuild"))
+    return alternatives.compare_rebuild(wh, paths)
+
+
+def register_raw_tables(spark, source_dir):
+    """Register the eight feeds by name in the ``raw`` database and read them back."""
+    from pitwall.plans import alternatives
+
+    return alternatives.register_raw_tables(
+        spark, feeds(spark, source_dir), "raw", f"{scratch_root(spark)}/pitwall-raw.db"
+    )
