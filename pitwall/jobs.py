@@ -277,3 +277,45 @@ def register_raw_tables(spark, source_dir):
     return alternatives.register_raw_tables(
         spark, feeds(spark, source_dir), "raw", f"{scratch_root(spark)}/pitwall-raw.db"
     )
+
+
+# ---------------------------------------------------------------- streams
+
+
+def ingest_new_deliveries_stream(spark, source_dir):
+    """Load deliveries as their files arrive into a new warehouse, then run the stream
+    again from its checkpoint (which finds nothing new); the log of applied deliveries."""
+    from pitwall.streaming.deliveries import ingest_new_deliveries
+
+    root = run_folder(spark, "delivery-stream")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    src = feeds(spark, source_dir)
+    ingest_new_deliveries(spark, src, wh, f"{root}/checkpoint")
+    return ingest_new_deliveries(spark, src, wh, f"{root}/checkpoint")
+
+
+def streaming_driver_standings(spark, source_dir):
+    """Live season points and wins per driver over the results stream."""
+    from pitwall.streaming.live import live_driver_standings
+
+    root = run_folder(spark, "live-standings")
+    src = feeds(spark, source_dir)
+    return live_driver_standings(spark, src.stream("results"), src, f"{root}/tables", f"{root}/checkpoint")
+
+
+def streaming_pit_stop_counts(spark, source_dir):
+    """Live pit-stop counts per race and team over the pit-stop stream."""
+    from pitwall.streaming.live import live_pit_stop_counts
+
+    root = run_folder(spark, "live-stops")
+    src = feeds(spark, source_dir)
+    return live_pit_stop_counts(spark, src.stream("pit_stops"), src, f"{root}/tables", f"{root}/checkpoint")
+
+
+def streaming_lap_leader(spark, source_dir):
+    """Live leader of each race over the lap-time stream."""
+    from pitwall.streaming.live import live_lap_leader
+
+    root = run_folder(spark, "live-leader")
+    src = feeds(spark, source_dir)
+    return live_lap_leader(spark, src.stream("lap_times"), f"{root}/tables", f"{root}/checkpoint")

@@ -23,8 +23,10 @@ from pitwall.sources.readers import FeedTables
 
 
 def latest_wins(df: DataFrame, keys) -> DataFrame:
-    """Per key, the row of the latest ``file_date`` (keys must be unique per delivery)."""
-    w = Window.partitionBy(*keys).orderBy(F.col("file_date").desc())
+    """Per key, the row of the latest ``file_date`` (ties, which the key checks rule out,
+    fall to the other columns so the result never depends on file order)."""
+    rest = [c for c in df.columns if c not in keys and c != "file_date"]
+    w = Window.partitionBy(*keys).orderBy(F.col("file_date").desc(), *[F.col(c).asc_nulls_first() for c in rest])
     return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
@@ -48,6 +50,11 @@ def facts_as_ingested(feeds: FeedTables, name: str) -> DataFrame:
     return latest_wins(_good_rows(feeds.table(f), f.raw_keys), f.raw_keys)
 
 
+def good_rows(rows: DataFrame, raw_keys) -> DataFrame:
+    """Rows that pass the per-delivery key checks, identical repeats once."""
+    return _good_rows(rows, raw_keys)
+
+
 def _good_rows(rows: DataFrame, raw_keys) -> DataFrame:
     labelled = classify_keys(rows, ["file_date", *raw_keys], "_reason")
     return labelled.where(F.col("_reason").isNull()).drop("_reason")

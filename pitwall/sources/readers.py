@@ -57,6 +57,20 @@ class FeedTables:
         """The rows of one delivery (``file_date`` is pushed down to the scan)."""
         return self.table(f).where(F.col("file_date") == F.lit(check_file_date(file_date)))
 
+    def stream(self, f) -> DataFrame:
+        """The feed read as a stream of new files (each file is read once per checkpoint).
+
+        A table stored as a single file is matched with a glob, which the file stream
+        source accepts where a plain file path is refused."""
+        f = _as_feed(f)
+        path = self.path(f)
+        from pitwall.operators.tables import _fs
+
+        fs, p = _fs(self.spark, path)
+        if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
+            path = path + "*"
+        return self.spark.readStream.schema(f.schema).parquet(path)
+
     def file_dates(self, f) -> list[str]:
         """Delivery labels present in one feed, ascending (a handful of values)."""
         rows = self.table(f).select("file_date").distinct().collect()
@@ -107,6 +121,19 @@ class DeliveryFolders:
         df = reader.csv(path) if f.raw_format == "csv" else reader.json(path)
         return df.withColumn("file_date", F.lit(file_date))
 
+    def stream(self, f) -> DataFrame:
+        """New delivery folders' files of one feed as a stream; ``file_date`` is taken
+        from the folder name in each file's path."""
+        f = _as_feed(f)
+        reader = self.spark.readStream.schema(f.raw_schema)
+        for key, value in f.raw_options.items():
+            reader = reader.option(key, value)
+        suffix = f.raw_file + ("/*" if "." not in f.raw_file else "")
+        path = f"{self.root}/*/{suffix}"
+        df = reader.csv(path) if f.raw_format == "csv" else reader.json(path)
+        label = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/", 1)
+        return df.withColumn("file_date", label)
+
 
 def read_csv_with_header(spark: SparkSession, path: str, schema) -> DataFrame:
     """One typed CSV file whose first line is a header; columns bind by position."""
