@@ -187,11 +187,16 @@ def overwrite_partitions(df: DataFrame, path: str, spec: TableSpec, conformed: b
     _writer(stored, spec, "overwrite", "dynamic").parquet(path)
 
 
+def sort_values(values) -> list:
+    """Partition values in order, NULL last."""
+    return sorted(values, key=lambda v: (v is None, v if v is not None else 0))
+
+
 def touched_partitions(df: DataFrame, spec: TableSpec) -> list:
     """Distinct partition values of a batch: at most one value per partition, so
     this small list is all that reaches the Spark driver."""
     rows = df.select(spec.partition_value().alias("_p")).distinct().collect()
-    return sorted((r[0] for r in rows), key=lambda v: (v is None, v))
+    return sort_values(r[0] for r in rows)
 
 
 def upsert(spark: SparkSession, source: DataFrame, path: str, spec: TableSpec, partitions=None) -> None:
@@ -204,7 +209,7 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, spec: TableSpec, p
     if not spec.keys or not spec.partition_col:
         raise ValueError(f"{spec.name}: upsert needs keys and a partitioned table")
     src = _conform(source, spec)
-    parts = touched_partitions(source, spec) if partitions is None else sorted(partitions)
+    parts = touched_partitions(source, spec) if partitions is None else sort_values(partitions)
     if not parts:
         return
     target = read_stored(spark, path, spec, parts)
@@ -222,7 +227,7 @@ def merge_update(
     partitions=None,
 ) -> None:
     """Keyed merge updating only ``update_cols`` (plus audit dates) of matched rows."""
-    parts = touched_partitions(source, spec) if partitions is None else sorted(partitions)
+    parts = touched_partitions(source, spec) if partitions is None else sort_values(partitions)
     if not parts:
         return
     target = read_stored(spark, path, spec, parts).select(*spec.columns)
@@ -236,7 +241,8 @@ def drop_partitions(spark: SparkSession, path: str, spec: TableSpec, partitions)
     fs, root = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     for value in partitions:
-        part = jvm.org.apache.hadoop.fs.Path(root, f"{spec.partition_col}={value}")
+        label = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        part = jvm.org.apache.hadoop.fs.Path(root, f"{spec.partition_col}={label}")
         if fs.exists(part):
             fs.delete(part, True)
 

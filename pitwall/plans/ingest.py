@@ -106,7 +106,7 @@ def label_counts(labelled: DataFrame, partition: Column):
         counts[reason] = counts.get(reason, 0) + n
         if reason is None:
             parts.add(part)
-    return counts, sorted(parts, key=lambda v: (v is None, v))
+    return counts, store.sort_values(parts)
 
 
 def ingest_fact(raw: DataFrame, f: Feed, wh: Warehouse, data_source: str, now=None) -> dict:
