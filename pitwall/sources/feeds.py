@@ -25,6 +25,10 @@ NAME_STRUCT = T.StructType(
 )
 
 
+# Text is kept exactly as delivered: CSV must not trim spaces around values.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
@@ -71,7 +75,7 @@ CIRCUITS = Feed(
     ),
     raw_file="circuits.csv",
     raw_format="csv",
-    raw_options={"header": "true"},
+    raw_options={"header": "true", **KEEP_SPACES},
     columns=(
         ("circuit_id", "circuitId"), ("circuit_ref", "circuitRef"), ("name", "name"),
         ("location", "location"), ("country", "country"), ("latitude", "lat"),
@@ -90,7 +94,7 @@ RACES = Feed(
     ),
     raw_file="races.csv",
     raw_format="csv",
-    raw_options={"header": "true"},
+    raw_options={"header": "true", **KEEP_SPACES},
     columns=(
         ("race_id", "raceId"), ("race_year", "year"), ("round", "round"),
         ("circuit_id", "circuitId"), ("name", "name"),
@@ -189,7 +193,7 @@ LAP_TIMES = Feed(
     ),
     raw_file="lap_times",
     raw_format="csv",
-    raw_options={"header": "false"},
+    raw_options={"header": "false", **KEEP_SPACES},
     columns=(
         ("race_id", "raceId"), ("driver_id", "driverId"), ("lap", "lap"), ("position", "position"),
         ("duration", "duration"), ("milliseconds", "milliseconds"),

@@ -21,7 +21,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.sources.feeds import Feed, feed as lookup_feed
+from pitwall.operators.tables import _fs
+from pitwall.sources.feeds import KEEP_SPACES, Feed, feed as lookup_feed
 
 _DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
@@ -64,8 +65,6 @@ class FeedTables:
         source accepts where a plain file path is refused."""
         f = _as_feed(f)
         path = self.path(f)
-        from pitwall.operators.tables import _fs
-
         fs, p = _fs(self.spark, path)
         if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
             path = path + "*"
@@ -137,12 +136,12 @@ class DeliveryFolders:
 
 def read_csv_with_header(spark: SparkSession, path: str, schema) -> DataFrame:
     """One typed CSV file whose first line is a header; columns bind by position."""
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    return spark.read.schema(schema).options(header="true", **KEEP_SPACES).csv(path)
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema) -> DataFrame:
     """Every headerless CSV file in a folder."""
-    return spark.read.schema(schema).option("header", "false").csv(path)
+    return spark.read.schema(schema).options(header="false", **KEEP_SPACES).csv(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
