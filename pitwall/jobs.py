@@ -319,3 +319,28 @@ def streaming_lap_leader(spark, source_dir):
     root = run_folder(spark, "live-leader")
     src = feeds(spark, source_dir)
     return live_lap_leader(spark, src.stream("lap_times"), f"{root}/tables", f"{root}/checkpoint")
+
+
+# ---------------------------------------------------------------- models
+
+
+def predict_points_finish(spark, source_dir):
+    """Probability of a points finish for each starter after 2018 (trained up to 2018)."""
+    from pitwall.plans import models
+
+    return models.predict_points_finish(feeds(spark, source_dir))
+
+
+def predict_retirement(spark, source_dir):
+    """Probability that each starter after 2018 is not classified."""
+    from pitwall.plans import models
+
+    return models.predict_retirement(feeds(spark, source_dir))
+
+
+def team_strength_iterative(spark, source_dir):
+    """Team-season and driver effects on finishing position, fitted alternately."""
+    from pitwall.plans import models
+
+    scratch_root(spark)
+    return models.team_strength_iterative(spark, feeds(spark, source_dir))

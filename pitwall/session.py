@@ -30,9 +30,11 @@ def scratch_root(spark: SparkSession) -> str:
     is unset on a local master does this create a private temporary folder and register
     it as the checkpoint folder."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if conf:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf)
         return conf.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
