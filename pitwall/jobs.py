@@ -344,3 +344,10 @@ def team_strength_iterative(spark, source_dir):
 
     scratch_root(spark)
     return models.team_strength_iterative(spark, feeds(spark, source_dir))
+
+
+def driver_rating_pairwise(spark, source_dir):
+    """Bradley-Terry driver ratings from every pair of classified drivers in each race."""
+    from pitwall.plans import models
+
+    return models.driver_rating_pairwise(spark, feeds(spark, source_dir), run_folder(spark, "ratings"))

@@ -19,6 +19,7 @@ def local_session(app: str = "pitwall", cores: str = "*", shuffle_partitions: in
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
 
