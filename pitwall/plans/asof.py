@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.columns import any_null
 from pitwall.operators.keys import classify_keys, keep_lowest
 from pitwall.sources.feeds import feed as lookup_feed
 from pitwall.sources.readers import FeedTables
@@ -31,15 +32,41 @@ def latest_wins(df: DataFrame, keys) -> DataFrame:
 
 
 def dedupe_per_delivery(results: DataFrame) -> DataFrame:
-    """Lowest resultId per (delivery, raceId, driverId); NULL ids form their own group."""
-    return keep_lowest(results, ["file_date", "raceId", "driverId"], "resultId")
+    """Lowest resultId per (delivery, raceId, driverId); NULL ids form their own group.
+
+    A hash aggregate taking the smallest (resultId, other columns) struct of each group:
+    partial aggregation keeps it cheap, and ties fall to the other columns."""
+    group = ["file_date", "raceId", "driverId"]
+    rest = [c for c in results.columns if c not in group]
+    picked = results.groupBy(*group).agg(F.min(F.struct(*rest)).alias("_row"))
+    return picked.select(*[F.col(f"_row.{c}").alias(c) if c in rest else F.col(c) for c in results.columns])
+
+
+def latest_good_rows(rows: DataFrame, keys) -> DataFrame:
+    """Per key, the row of the latest delivery in which the key is unambiguous.
+
+    Same rule as the ingestion jobs: NULL key parts are dropped; in a delivery where a
+    key has rows that differ, the key's rows are left out; identical repeats count once;
+    the latest remaining delivery wins.  One shuffle on the key collects the key's few
+    distinct versions (one per delivery, more only when they conflict), and array
+    functions pick the winner inside the JVM; no sort is needed."""
+    keys = list(keys)
+    values = [c for c in rows.columns if c not in keys and c != "file_date"]
+    present = rows.where(~any_null(keys))
+    versions = present.groupBy(*keys).agg(
+        F.array_distinct(F.collect_list(F.struct("file_date", *values))).alias("_v")
+    )
+    unambiguous = F.filter(
+        "_v", lambda x: F.size(F.filter("_v", lambda y: y["file_date"] == x["file_date"])) == 1
+    )
+    best = versions.select(*keys, F.array_max(unambiguous).alias("_row")).where(F.col("_row").isNotNull())
+    return best.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in rows.columns])
 
 
 def results_as_ingested(feeds: FeedTables) -> DataFrame:
     """One row per (resultId, raceId): the latest delivery's version after dedupe."""
     f = lookup_feed("results")
-    rows = dedupe_per_delivery(feeds.table(f))
-    return latest_wins(_good_rows(rows, f.raw_keys), f.raw_keys)
+    return latest_good_rows(dedupe_per_delivery(feeds.table(f)), f.raw_keys)
 
 
 def facts_as_ingested(feeds: FeedTables, name: str) -> DataFrame:
@@ -47,7 +74,7 @@ def facts_as_ingested(feeds: FeedTables, name: str) -> DataFrame:
     f = lookup_feed(name)
     if name == "results":
         return results_as_ingested(feeds)
-    return latest_wins(_good_rows(feeds.table(f), f.raw_keys), f.raw_keys)
+    return latest_good_rows(feeds.table(f), f.raw_keys)
 
 
 def good_rows(rows: DataFrame, raw_keys) -> DataFrame:
