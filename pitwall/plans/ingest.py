@@ -141,7 +141,37 @@ def ingest_feed(source, wh: Warehouse, feed_name, file_date: str,
     return ingest_fact(raw, f, wh, data_source, now)
 
 
+def run_together(tasks, workers: int = 4) -> list:
+    """Run independent jobs from a few threads so Spark schedules them side by side
+    (each writes its own table); results come back in task order, and the first
+    failure is raised once all have finished."""
+    from pyspark import InheritableThread
+
+    results: list = [None] * len(tasks)
+    errors: list = []
+
+    def run(i, task):
+        try:
+            results[i] = task()
+        except BaseException as exc:
+            errors.append(exc)
+
+    pending = list(enumerate(tasks))
+    while pending:
+        batch, pending = pending[:workers], pending[workers:]
+        threads = [InheritableThread(target=run, args=item) for item in batch]
+        for t in threads:
+            t.start()
+        for t in threads:
+            t.join()
+    if errors:
+        raise errors[0]
+    return results
+
+
 def ingest_all_feeds(source, wh: Warehouse, file_date: str,
                      data_source: str = DEFAULT_DATA_SOURCE, now: Column | None = None) -> list[dict]:
-    """The eight ingestion jobs of one delivery, dimensions first."""
-    return [ingest_feed(source, wh, f, file_date, data_source, now) for f in FEEDS.values()]
+    """The eight ingestion jobs of one delivery; each writes its own table, so they run
+    side by side (dimensions in the first wave)."""
+    tasks = [lambda f=f: ingest_feed(source, wh, f, file_date, data_source, now) for f in FEEDS.values()]
+    return run_together(tasks)

@@ -204,10 +204,17 @@ def refresh_calculated_race_results(wh: Warehouse, file_date: str, now: Column |
 
 
 def refresh_presentation(wh: Warehouse, file_date: str, now: Column | None = None) -> list[dict]:
-    """The four reporting tables for one delivery; standings only after race_results."""
-    return [
-        refresh_race_results(wh, file_date, now),
-        refresh_driver_standings(wh, file_date),
-        refresh_constructor_standings(wh, file_date),
-        refresh_calculated_race_results(wh, file_date, now),
-    ]
+    """The four reporting tables for one delivery; standings only after race_results.
+
+    calculated_race_results needs only the processed layer, so it runs beside
+    race_results; the two standings run side by side once race_results is written."""
+    from pitwall.plans.ingest import run_together
+
+    def race_results_then_standings():
+        first = refresh_race_results(wh, file_date, now)
+        return [first] + run_together([lambda: refresh_driver_standings(wh, file_date),
+                                       lambda: refresh_constructor_standings(wh, file_date)])
+
+    chain, calculated = run_together([race_results_then_standings,
+                                      lambda: refresh_calculated_race_results(wh, file_date, now)])
+    return chain + [calculated]
