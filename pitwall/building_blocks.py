@@ -24,11 +24,6 @@ from pitwall.session import scratch_root
 from pitwall.sources.feeds import FEEDS
 
 
-def _latest_delivery(spark, source_dir, feed):
-    feeds = jobs.feeds(spark, source_dir)
-    return feeds.delivery(feed, feeds.latest_file_date(feed))
-
-
 def _scored(spark, source_dir) -> DataFrame:
     return jobs.warehouse(spark, source_dir).read("calculated_race_results")
 
@@ -54,12 +49,12 @@ def scan_table_name(spark, source_dir):
 
 
 def write_full_refresh(spark, source_dir):
-    """The latest circuits delivery written over a table, then read back."""
-    path = jobs.run_folder(spark, "circuits")
-    spec = PROCESSED["circuits"]
-    for _ in range(2):
-        store.refresh(conform(_latest_delivery(spark, source_dir, "circuits"), FEEDS["circuits"],
-                              DEFAULT_DATA_SOURCE), path, spec)
+    """Each circuits delivery written over the table in turn; the last one remains."""
+    feeds = jobs.feeds(spark, source_dir)
+    path, spec = jobs.run_folder(spark, "circuits"), PROCESSED["circuits"]
+    for file_date in feeds.file_dates("circuits"):
+        store.refresh(conform(feeds.delivery("circuits", file_date), FEEDS["circuits"], DEFAULT_DATA_SOURCE),
+                      path, spec)
     return store.read_table(spark, path, spec)
 
 
@@ -153,6 +148,8 @@ def create_typed_table(spark, source_dir):
     spark.sql("CREATE DATABASE IF NOT EXISTS `presentation_typed` "
               f"LOCATION '{scratch_root(spark)}/presentation_typed.db'")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+    # the definition from an earlier run points at that run's folder; files stay where they are
+    spark.sql("DROP TABLE IF EXISTS presentation_typed.calculated_race_results")
     spark.sql(f"CREATE TABLE IF NOT EXISTS presentation_typed.calculated_race_results ({cols}) "
               f"USING parquet LOCATION '{path}'")
     spark.table("presentation_typed.calculated_race_results").count()
@@ -182,14 +179,15 @@ def temp_view(spark, source_dir):
 
 
 def project_columns(spark, source_dir):
-    """The circuits columns the processed table keeps, renamed."""
+    """The circuits columns the processed table keeps, renamed, for every delivery."""
     f = FEEDS["circuits"]
-    return _latest_delivery(spark, source_dir, f).select(*[F.col(raw).alias(out) for out, raw in f.columns])
+    return jobs.feeds(spark, source_dir).table(f).select(
+        *[F.col(raw).alias(out) for out, raw in f.columns], "file_date")
 
 
 def drop_columns(spark, source_dir):
-    """Constructors without their url."""
-    return _latest_delivery(spark, source_dir, "constructors").drop("url")
+    """Constructors of every delivery without their url."""
+    return jobs.feeds(spark, source_dir).table("constructors").drop("url")
 
 
 def rename_columns(spark, source_dir):
@@ -199,14 +197,14 @@ def rename_columns(spark, source_dir):
 
 
 def stamp_lineage(spark, source_dir):
-    """Circuits with constant data_source and their delivery label."""
-    return _latest_delivery(spark, source_dir, "circuits").withColumns(
+    """Circuits of every delivery with constant data_source and their delivery label."""
+    return jobs.feeds(spark, source_dir).table("circuits").withColumns(
         {"data_source": F.lit(DEFAULT_DATA_SOURCE)})
 
 
 def stamp_ingestion_time(spark, source_dir):
-    """Circuits with the load time."""
-    return _latest_delivery(spark, source_dir, "circuits").withColumn("ingestion_date", load_time())
+    """Circuits of every delivery with the load time."""
+    return jobs.feeds(spark, source_dir).table("circuits").withColumn("ingestion_date", load_time())
 
 
 def partition_column_last(spark, source_dir):

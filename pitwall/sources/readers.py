@@ -120,6 +120,16 @@ class DeliveryFolders:
         df = reader.csv(path) if f.raw_format == "csv" else reader.json(path)
         return df.withColumn("file_date", F.lit(file_date))
 
+    def all_paths(self, f) -> str:
+        """A glob matching the feed's file (or folder of files) in every delivery."""
+        f = _as_feed(f)
+        return f"{self.root}/*/{f.raw_file}" + ("/*" if "." not in f.raw_file else "")
+
+    def label_from_path(self, df: DataFrame) -> DataFrame:
+        """Add ``file_date`` from the dated folder in each row's file path."""
+        label = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/", 1)
+        return df.withColumn("file_date", label)
+
     def stream(self, f) -> DataFrame:
         """New delivery folders' files of one feed as a stream; ``file_date`` is taken
         from the folder name in each file's path."""
@@ -127,11 +137,9 @@ class DeliveryFolders:
         reader = self.spark.readStream.schema(f.raw_schema)
         for key, value in f.raw_options.items():
             reader = reader.option(key, value)
-        suffix = f.raw_file + ("/*" if "." not in f.raw_file else "")
-        path = f"{self.root}/*/{suffix}"
+        path = self.all_paths(f)
         df = reader.csv(path) if f.raw_format == "csv" else reader.json(path)
-        label = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/", 1)
-        return df.withColumn("file_date", label)
+        return self.label_from_path(df)
 
 
 def read_csv_with_header(spark: SparkSession, path: str, schema) -> DataFrame:
