@@ -13,7 +13,7 @@ delivery.  Facts (results, pit stops, lap times, qualifying) are upserted by key
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -88,10 +88,9 @@ def classify_fact_delivery(raw: DataFrame, f: Feed) -> DataFrame:
 
 
 def ingest_dimension(raw: DataFrame, f: Feed, wh: Warehouse, data_source: str, now=None) -> dict:
-    obs = Observation(f"ingest_{f.name}")
-    rows = conform(raw, f, data_source, now).observe(obs, F.count(F.lit(1)).alias("rows"))
-    store.refresh(rows, wh.path(f.table), wh.spec(f.table))
-    n = obs.get["rows"]
+    store.refresh(conform(raw, f, data_source, now), wh.path(f.table), wh.spec(f.table))
+    # the new table's row count comes from the Parquet footers of the files just written
+    n = wh.read(f.table).count()
     return {"table_name": f.table, "rows_read": n, "rows_written": n, "rows_quarantined": 0}
 
 

@@ -15,7 +15,7 @@ and otherwise shuffles both sides on the key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import position_score, truncate_to_int, wins
@@ -163,14 +163,17 @@ def _refresh_standings(wh: Warehouse, table: str, file_date: str, rows_fn) -> di
     if not seasons:
         return {"table_name": table, "rows_written": 0, "seasons_refreshed": 0, "rows_quarantined": 0}
     # Only the touched seasons are read and rewritten (race_results rows of those seasons).
-    rows = rows_fn(wh.read("race_results").where(F.col("race_year").isin(seasons)))
-    obs = Observation(f"refresh_{table}")
-    rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
     spec = wh.spec(table)
-    target = store.read_stored(wh.spark, wh.path(table), spec, seasons)
-    merged = upsert_rows(target, rows.select(*spec.columns), spec.keys)
-    store.overwrite_partitions(merged, wh.path(table), spec)
-    return {"table_name": table, "rows_written": obs.get["rows"], "seasons_refreshed": len(seasons),
+    # one row per entity and season of the touched seasons: small enough to keep in memory
+    rows = rows_fn(wh.read("race_results").where(F.col("race_year").isin(seasons))).select(*spec.columns).persist()
+    try:
+        written = rows.count()
+        target = store.read_stored(wh.spark, wh.path(table), spec, seasons)
+        merged = upsert_rows(target, rows, spec.keys)
+        store.overwrite_partitions(merged, wh.path(table), spec)
+    finally:
+        rows.unpersist()
+    return {"table_name": table, "rows_written": written, "seasons_refreshed": len(seasons),
             "rows_quarantined": 0}
 
 
