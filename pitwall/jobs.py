@@ -23,16 +23,27 @@ from pitwall.sources.feeds import FEEDS
 from pitwall.sources.readers import FeedTables
 
 
+# Version of the stored tables' layout and merge rules; a new version replays into a new
+# folder instead of resuming one written under other rules.
+LAYOUT_VERSION = "3"
+
+
 def feeds(spark: SparkSession, source_dir: str) -> FeedTables:
     return FeedTables(spark, source_dir)
 
 
-def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse replayed from ``source_dir`` (created or resumed as needed)."""
+def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
+    """Where the warehouse replayed from ``source_dir`` lives: a digest of the input files
+    and of the layout version, under the shared scratch folder."""
     src = feeds(spark, source_dir)
     digest = fingerprint(spark, [src.path(f) for f in FEEDS.values()])
-    wh = Warehouse(spark, f"{scratch_root(spark)}/pitwall-warehouse/{digest}")
-    pipe.replay_all_deliveries(spark, src, wh, DEFAULT_DATA_SOURCE)
+    return Warehouse(spark, f"{scratch_root(spark)}/pitwall-warehouse/v{LAYOUT_VERSION}-{digest}")
+
+
+def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse replayed from ``source_dir`` (created or resumed as needed)."""
+    wh = warehouse_for(spark, source_dir)
+    pipe.replay_all_deliveries(spark, feeds(spark, source_dir), wh, DEFAULT_DATA_SOURCE)
     return wh
 
 
@@ -99,11 +110,10 @@ def ingest_delivery(spark, source_dir):
 
 
 def replay_all_deliveries(spark, source_dir):
-    """Row count of every stored table after each delivery, replaying from nothing."""
-    src = feeds(spark, source_dir)
-    digest = fingerprint(spark, [src.path(f) for f in FEEDS.values()])
-    wh = Warehouse(spark, f"{scratch_root(spark)}/pitwall-warehouse/{digest}")
-    return pipe.replay_all_deliveries(spark, src, wh, DEFAULT_DATA_SOURCE)
+    """Row count of every stored table after each delivery, replaying from nothing (or
+    resuming after the last delivery logged in the warehouse for this input)."""
+    return pipe.replay_all_deliveries(spark, feeds(spark, source_dir), warehouse_for(spark, source_dir),
+                                      DEFAULT_DATA_SOURCE)
 
 
 def refresh_presentation(spark, source_dir):
