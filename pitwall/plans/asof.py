@@ -87,14 +87,20 @@ def _good_rows(rows: DataFrame, raw_keys) -> DataFrame:
     return labelled.where(F.col("_reason").isNull()).drop("_reason")
 
 
-def latest_dimension(feeds: FeedTables, name: str) -> DataFrame:
-    """A dimension feed as of its latest delivery, exact copies counted once."""
-    return feeds.latest(name).distinct()
+def latest_dimension(feeds: FeedTables, name: str, columns=None) -> DataFrame:
+    """A dimension feed as of its latest delivery, exact copies counted once.
+
+    ``columns`` projects before the copies are removed, so the scan reads only them."""
+    df = feeds.latest(name)
+    if columns is not None:
+        df = df.select(*columns)
+    return df.distinct()
 
 
 def race_years(feeds: FeedTables) -> DataFrame:
     """(raceId, race_year, circuitId) from the latest races delivery."""
-    return latest_dimension(feeds, "races").select("raceId", F.col("year").alias("race_year"), "circuitId")
+    return latest_dimension(feeds, "races", ["raceId", "year", "circuitId"]).select(
+        "raceId", F.col("year").alias("race_year"), "circuitId")
 
 
 def results_with_season(feeds: FeedTables) -> DataFrame:

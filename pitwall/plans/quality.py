@@ -57,9 +57,9 @@ def validate_delivery_keys(feeds: FeedTables, file_date: str | None = None) -> D
 def orphan_results(feeds: FeedTables) -> DataFrame:
     """Ingested results whose race, driver or team is unknown to the latest dimensions."""
     res = results_as_ingested(feeds).select("resultId", "raceId", "driverId", "constructorId")
-    races = latest_dimension(feeds, "races").select(F.col("raceId").alias("_r")).distinct()
-    drivers = latest_dimension(feeds, "drivers").select(F.col("driverId").alias("_d")).distinct()
-    teams = latest_dimension(feeds, "constructors").select(F.col("constructorId").alias("_c")).distinct()
+    races = latest_dimension(feeds, "races", [F.col("raceId").alias("_r")])
+    drivers = latest_dimension(feeds, "drivers", [F.col("driverId").alias("_d")])
+    teams = latest_dimension(feeds, "constructors", [F.col("constructorId").alias("_c")])
     j = (res.join(races, res["raceId"] == races["_r"], "left")
          .join(drivers, res["driverId"] == drivers["_d"], "left")
          .join(teams, res["constructorId"] == teams["_c"], "left"))
@@ -78,8 +78,8 @@ def orphan_results(feeds: FeedTables) -> DataFrame:
 
 def namesake_drivers(feeds: FeedTables) -> DataFrame:
     """Full names held by two or more driver ids, and races where two of them met."""
-    drivers = latest_dimension(feeds, "drivers").select("driverId", full_name().alias("driver_name"))
-    drivers = drivers.where(F.col("driver_name").isNotNull()).distinct()
+    drivers = latest_dimension(feeds, "drivers", ["driverId", full_name().alias("driver_name")])
+    drivers = drivers.where(F.col("driver_name").isNotNull())
     names = drivers.groupBy("driver_name").agg(
         F.sort_array(F.collect_set("driverId")).alias("driver_ids")
     ).where(F.size("driver_ids") >= 2)
