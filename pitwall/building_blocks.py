@@ -8,7 +8,7 @@ are the feed tables, or the warehouse replayed from them (see :func:`pitwall.job
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall import jobs

@@ -12,7 +12,6 @@ the log instead of loading again.  Analyses of the feeds read them directly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitwall.plans import analytics, laps, presentation, quality, reports
 from pitwall.plans import pipeline as pipe

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import any_null, full_name
-from pitwall.operators.keys import keep_lowest
 from pitwall.plans.asof import dedupe_per_delivery, latest_dimension, results_as_ingested
 from pitwall.sources.feeds import DIMENSIONS, FACTS, FEEDS
 from pitwall.sources.readers import FeedTables, check_file_date
@@ -197,7 +196,7 @@ def dimension_changes(feeds: FeedTables) -> DataFrame:
 def quarantined_rows(feeds: FeedTables) -> DataFrame:
     """The rows each fact upsert rejects over all deliveries, with the reason and the row
     as JSON (what the ingestion jobs write to the quarantine table)."""
-    from pitwall.plans.ingest import REASON, classify_fact_delivery, quarantine_rows
+    from pitwall.plans.ingest import REASON, quarantine_rows
     from pitwall.operators.keys import REJECTED
 
     frames = []

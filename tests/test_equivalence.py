@@ -115,3 +115,11 @@ def test_delivery_stream_equals_replay(spark, data_dir, tmp_path):
         a, b = streamed.read(name), replayed.read(name)
         cols = [c for c in a.columns if c not in audit]
         same_rows(a.select(*cols), b.select(*cols))
+
+
+def test_one_pass_quarantine_equals_quarantine_table(replayed):
+    from pitwall.plans.quality import quarantined_rows
+
+    src, wh = replayed
+    stored = wh.read_quarantine(["results", "pitstops", "laptimes", "qualifying"])
+    same_rows(quarantined_rows(src), stored.select("feed", "file_date", "reason", "row_json"))
