@@ -128,3 +128,19 @@ def test_empty_repeated_and_older_deliveries(spark, tmp_path):
         raise AssertionError("a delivery without dimensions must be refused")
     except IncompleteDelivery:
         pass
+
+
+def test_pit_stop_rank_shares_ties_and_leaves_gaps(spark, tmp_path):
+    from pitwall.plans.laps import pit_stop_duration_rank
+
+    d = "2021-03-21"
+    # made-up stops: a busy race with tied times, a repeated row and a stop without a time
+    stops = [dict(raceId=1, driverId=drv, stop="1", lap=5, time="14:00:00", duration="22.1",
+                  milliseconds=ms, file_date=d)
+             for drv, ms in [(1, 22000), (2, 21000), (3, 22000), (4, 25000), (5, None), (6, 21000)]]
+    stops.append(dict(stops[0]))
+    stops.append(dict(raceId=2, driverId=1, stop="1", lap=3, time="14:00:00", duration="30.0",
+                      milliseconds=30000, file_date=d))
+    src = FeedTables(spark, write_feeds(spark, str(tmp_path / "feeds"), {"pit_stops": stops}))
+    got = {(r.raceId, r.driverId): r.stop_rank for r in pit_stop_duration_rank(src).collect()}
+    assert got == {(1, 2): 1, (1, 6): 1, (1, 1): 3, (1, 3): 3, (1, 4): 5, (2, 1): 1}
