@@ -177,7 +177,8 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame, span: int = 10) ->
             slots = (h >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
             keep = (exists.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
             prints = _listed(w, keep, at, h)
-            suspect = pc.if_else(pc.greater(pc.list_value_length(prints), 0), batch.column("text"), None)
+            clean = np.diff(prints.offsets.to_numpy()) == 0
+            suspect = batch.column("text").take(pa.array(np.arange(len(clean)), mask=clean))
             yield pa.RecordBatch.from_arrays([batch.column("_key"), suspect, pa.array(np.diff(w.first)), prints], ["_key", "text", "n_words", "prints"])
 
     print_schema = T.StructType().add("_key", "binary").add("text", "string").add("n_words", "long").add("prints", FINGERPRINTS)
