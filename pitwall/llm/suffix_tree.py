@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pitwall.llm.shared import in_slices, stored
 
 #: Longest context, in bytes. Counts are of runs one byte longer.
-DEPTH = 6
+DEPTH = 5
 #: Share of all positions that a context must have; so there are at most 1 / FREQUENT of each length.
-FREQUENT = 1e-5
+FREQUENT = 2e-5
 #: Nats, times the context's count, that a longer context must gain over the next shorter one to be kept.
 GAIN = 10.0
 #: Words whose counts every executor holds.
-COMMON = 100_000
+COMMON = 50_000
 #: Words counted in a task's memory before they are handed on.
 HELD = 400_000
 END = b"\n"
@@ -149,9 +149,9 @@ def _tree(runs: DataFrame) -> Automaton:
     counts = runs.select("key", "n", length).select("length", context, F.expr("key & 255").alias("byte"), "n").groupBy("length", "context", "byte").agg(F.sum("n").alias("n"))
     counts = stored(counts, "context-counts")
     frequent = counts.groupBy("length", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= FREQUENT * total).select("length", "context")
-    found = {b"": np.zeros(256)}
+    found = {b"": np.zeros(256, np.float32)}
     for r in counts.join(frequent, ["length", "context"]).toPandas().itertuples():
-        found.setdefault(int(r.context).to_bytes(r.length) if r.length else b"", np.zeros(256))[r.byte] = r.n
+        found.setdefault(int(r.context).to_bytes(r.length) if r.length else b"", np.zeros(256, np.float32))[r.byte] = r.n
     return build(found)
 
 
