@@ -126,11 +126,15 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> Tagger:
     Their tokens are labelled first: a word of a toxic document is toxic if it, or its
     beginning, is in a much larger share of toxic documents than of clean ones; every other
     token is clean. ``weight`` says how many labelled documents a sampled one stands for."""
-    found = [frozenset(w for x in WORD.findall((text or "").lower()) for w in (x, x[:BEGINNING] + "-")) for text in texts]
     # near copies of a document count once, or their rare words would look telling
-    single = {(y, *sorted(zlib.crc32(w.encode()) for w in x)[:2]): x for x, y in zip(found, toxic.tolist(), strict=True)}
-    seen = {label: Counter(w for (y, *_), x in single.items() if y == label for w in x) for label in (0, 1)}
-    n = {label: sum(y == label for y, *_ in single) + 1 for label in (0, 1)}
+    seen, n, met = {0: Counter(), 1: Counter()}, {0: 1, 1: 1}, set()
+    for text, label in zip(texts, toxic.tolist(), strict=True):
+        words = {w for x in WORD.findall((text or "").lower()) for w in (x, x[:BEGINNING] + "-")}
+        near = (label, *sorted(zlib.crc32(w.encode()) for w in words)[:2])
+        if near not in met:
+            met.add(near)
+            seen[label].update(words)
+            n[label] += 1
     odds = lambda w: np.log((seen[1][w] + 0.5) / n[1]) - np.log((seen[0][w] + 0.5) / n[0])
     offending = sorted(w for w, count in seen[1].items() if count >= max(3, SEEN * n[1]) and odds(w) >= ODDS)
     v = len(offending) + 1
