@@ -24,7 +24,7 @@ from pitwall.sources.readers import FeedTables
 
 # Version of the stored tables' layout and merge rules; a new version replays into a new
 # folder instead of resuming one written under other rules.
-LAYOUT_VERSION = "3"
+LAYOUT_VERSION = "4"
 
 
 def feeds(spark: SparkSession, source_dir: str) -> FeedTables:

@@ -129,6 +129,7 @@ QUARANTINE = TableSpec(
 APPLIED = TableSpec(
     "applied_deliveries",
     _schema("file_date string, table_name string, row_count bigint, applied_at timestamp"),
+    partition_by="file_date",
 )
 
 
@@ -182,8 +183,10 @@ class Warehouse:
         return {r[0] for r in df.select("file_date").distinct().collect()}
 
     def mark_applied(self, file_date: str, counts) -> None:
-        """Log a completed delivery with the row count of every stored table after it."""
+        """Log a completed delivery with the row count of every stored table after it.
+
+        A delivery applied again replaces its rows."""
         rows = self.spark.createDataFrame(
             [(file_date, name, int(n)) for name, n in counts], "file_date string, table_name string, row_count bigint"
         ).withColumn("applied_at", F.current_timestamp())
-        store.append(rows, self.applied_path, APPLIED)
+        store.overwrite_partitions(rows, self.applied_path, APPLIED)

@@ -53,9 +53,7 @@ def check_complete(source, file_date: str) -> None:
 
 def ingest_delivery_stats(source, wh: Warehouse, file_date: str,
                           data_source: str = DEFAULT_DATA_SOURCE, now: Column | None = None) -> list[dict]:
-    check_file_date(file_date)
-    if isinstance(source, DeliveryFolders):
-        check_complete(source, file_date)
+    check_complete(source, check_file_date(file_date))
     return ingest_all_feeds(source, wh, file_date, data_source, now)
 
 

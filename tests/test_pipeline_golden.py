@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feeds_builder import dimensions, result, write_feeds
 from pitwall.plans import reports
 from pitwall.plans.layout import Warehouse
-from pitwall.plans.pipeline import replay_all_deliveries
+from pitwall.plans.pipeline import IncompleteDelivery, ingest_delivery, process_delivery, replay_all_deliveries
 from pitwall.sources.readers import FeedTables
 
 D1, D2 = "2021-03-21", "2021-03-28"
@@ -130,3 +130,15 @@ def test_replay_resumes_without_reapplying(golden, spark):
     after = golden["wh"].read("results").select("ingestion_date").distinct().collect()
     assert again == 2 * 12
     assert sorted(before) == sorted(after)
+
+
+def test_unknown_delivery_changes_nothing(golden, spark):
+    counts = {x: golden["wh"].read(x).count() for x in ("circuits", "races", "drivers", "constructors")}
+    with pytest.raises(IncompleteDelivery):
+        ingest_delivery(spark, golden["src"], golden["wh"], "2021-05-05")
+    assert counts == {x: golden["wh"].read(x).count() for x in counts}
+
+
+def test_reapplied_delivery_is_logged_once(golden, spark):
+    process_delivery(spark, golden["src"], golden["wh"], D2)
+    assert replay_all_deliveries(spark, golden["src"], golden["wh"]).count() == 2 * 12
