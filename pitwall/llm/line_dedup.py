@@ -2,59 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import random
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import components
-from pitwall.llm.shared import in_slices, joined_small, row_key, stored
+from pitwall.llm.shared import joined_small, row_key, stored
 
 #: Characters of a shingle.
 SHINGLE = 8
-#: Bands of a signature and the minima in each. Lines at a similarity of 0.8 share a band with a probability of 0.985.
-BANDS, ROWS = 8, 4
-
-
-def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every run of SHINGLE characters, line after line, and where each line's begin.
-
-    A shorter line is one shingle, filled up with zeros."""
-    joined = ("\0" * SHINGLE).join(lines) + "\0" * SHINGLE
-    chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    size = np.fromiter(map(len, lines), np.int64, len(lines))
-    start = np.concatenate([[0], np.cumsum(size + SHINGLE)[:-1]])
-    n = len(chars) - SHINGLE + 1
-    h = np.zeros(n, np.uint64)
-    for i in range(SHINGLE):
-        h = h * np.uint64(0x100000001B3) + chars[i : i + n]
-    h ^= h >> np.uint64(29)
-    h *= np.uint64(0xBF58476D1CE4E5B9)
-    count = np.maximum(size - SHINGLE + 1, 1)
-    first = np.cumsum(count) - count
-    return h[np.arange(count.sum()) + np.repeat(start - first, count)], first
-
-
-def bands(lines: list[str]) -> np.ndarray:
-    """BANDS keys for every line, each from ROWS minima of differently mixed shingle hashes."""
-    h, first = shingles(lines)
-    low, high = h.astype(np.uint32), (h >> np.uint64(32)).astype(np.uint32)
-    mixers = np.random.default_rng(7).integers(0, 2**31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
-    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(lines), axis=1)
-    for i, mixer in enumerate(mixers):
-        least = np.minimum.reduceat(low * mixer ^ high, first)
-        key = (keys[i // ROWS] + least + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        keys[i // ROWS] = key ^ key >> np.uint64(31)
-    return keys.T
-
-
-def similarity(a: str, b: str) -> float:
-    """Jaccard similarity of the sets of shingles of two lines."""
-    x, y = (np.unique(shingles([line])[0]) for line in (a, b))
-    common = len(np.intersect1d(x, y, assume_unique=True))
-    return common / (len(x) + len(y) - common)
+#: Bands of a signature and the minima in each. Lines at a similarity of 0.8 share a band with a probability of 0.997.
+BANDS, ROWS = 8, 3
+#: Lines of a band that the others are compared with at first, and by how much their number grows.
+LEADERS = 8
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -63,41 +24,68 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("line") != "").withColumn("digest", F.xxhash64("line"))
 
 
-def _banded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, "line", 120_000):
-        keys = bands(batch.column("line").to_pylist()).astype(np.uint64).view(np.int64)
-        digests = np.repeat(batch.column("digest").to_numpy(), BANDS)
-        yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(keys.ravel())], ["digest", "band"])
+def _places(wide: str) -> Column:
+    """Where the shingles of a line begin. ``wide`` is the line in UTF-32, so that a shingle is cut out without a search."""
+    return F.expr(f"sequence(0, greatest(int(length({wide}) div 4) - {SHINGLE}, 0))")
+
+
+def _shingle(wide: str, place: Column) -> Column:
+    """The hash of the shingle at a place; a line of fewer characters is one shingle."""
+    return F.xxhash64(F.substring(wide, place * 4 + 1, F.lit(SHINGLE * 4)))
+
+
+def bands(lines: DataFrame) -> DataFrame:
+    """(digest, band) with BANDS keys for every line of ``lines`` (digest, line; no digest twice).
+
+    A minimum is taken over the shingle hashes XOR a mask. It finds the hash nearest to the mask, and any
+    shingle of two lines is equally likely to hold it, as with other MinHash functions."""
+    draw = random.Random(7)
+    masks = [draw.getrandbits(64) - 2**63 for _ in range(BANDS * ROWS)]
+    wide = lines.select("digest", F.encode("line", "UTF-32").alias("wide"))
+    hashes = wide.select("digest", "wide", F.explode(_places("wide")).alias("place")).select("digest", _shingle("wide", F.col("place")).alias("h"))
+    signatures = hashes.groupBy("digest").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(masks)))
+    keys = [F.xxhash64(F.lit(i), *(f"m{j}" for j in range(i * ROWS, (i + 1) * ROWS))) for i in range(BANDS)]
+    return signatures.select("digest", F.explode(F.array(*keys)).alias("band"))
+
+
+def _shingles(wide: str) -> Column:
+    return F.array_distinct(F.transform(_places(wide), lambda place: _shingle(wide, place)))
+
+
+def similarities(pairs: DataFrame) -> DataFrame:
+    """(a, b, similarity) for ``pairs`` (a, b, x, y): the Jaccard similarity of the sets of shingles of the lines x and y."""
+    wide = pairs.select("a", "b", *(F.encode(x, "UTF-32").alias(x) for x in "xy"))
+    sets = wide.select("a", "b", _shingles("x").alias("x"), _shingles("y").alias("y"))
+    common = sets.select("a", "b", (F.size("x") + F.size("y")).alias("both"), F.size(F.array_intersect("x", "y")).alias("common"))
+    return common.select("a", "b", (F.col("common") / (F.col("both") - F.col("common"))).alias("similarity"))
 
 
 def similar_lines(docs: DataFrame, least: float) -> DataFrame:
     """(digest, component) of different lines linked by a similarity of at least ``least``."""
     lines = lines_of(docs).select("digest", "line")
-    # one row for each different line and band
-    banded = stored(lines.mapInArrow(_banded, "digest long, band long").distinct(), "line-bands")
+    banded = stored(bands(lines.dropDuplicates(["digest"])), "line-bands")
     shared = stored(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "shared-bands")
-    waiting = stored(joined_small(banded, shared, ["band"]), "line-candidates")
+    waiting = stored(joined_small(banded, shared, ["band"]).withColumn("component", F.col("digest")), "line-candidates")
     candidates = stored(waiting.select("digest").distinct(), "candidate-lines")
     texts = stored(joined_small(lines, candidates, ["digest"]).dropDuplicates(["digest"]), "candidate-texts")
-
-    def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = [similarity(a, b) >= least for a, b in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    found, heads = docs.sparkSession.createDataFrame([], "a long, b long"), 1
-    while not waiting.isEmpty():
-        # up to so many lines lead each band; the others are compared with them, and wait on if none is similar
-        slot = F.pmod(F.xxhash64("digest"), F.lit(heads))
-        leading = stored(waiting.groupBy("band", slot.alias("slot")).agg(F.min("digest").alias("a")).select("band", "a"), "leading-lines")
-        pairs = stored(waiting.join(leading, "band").where("digest <> a"), "line-pairs")
-        ends = [F.least("a", "digest").alias("a"), F.greatest("a", "digest").alias("b")]
-        both = pairs.select(*ends).distinct().join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-        links = stored(both.select("a", "b", "x", "y").mapInArrow(verified, "a long, b long"), "line-links")
-        done = pairs.select("band", "digest", *ends).join(links, ["a", "b"]).select("band", "digest").union(leading)
-        waiting = stored(waiting.join(done, ["band", "digest"], "left_anti"), "line-candidates")
-        found, heads = found.union(links), heads * 8
-    return components(found).withColumnRenamed("node", "digest")
+    found, leaders = None, LEADERS
+    while True:
+        slots = waiting.groupBy("band", F.pmod(F.xxhash64("digest"), F.lit(leaders)).alias("slot"))
+        leading = stored(slots.agg(F.min("digest").alias("leader"), F.min_by("component", "digest").alias("other"), F.count("*").alias("n")), "leading-lines")
+        pairs = waiting.join(leading.drop("n"), "band").where("component <> other")
+        pairs = pairs.select(F.least("leader", "digest").alias("a"), F.greatest("leader", "digest").alias("b")).distinct()
+        compared = stored(similarities(pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")), "line-similarities")
+        links = compared.where(F.col("similarity") >= least).select("a", "b")
+        found = found.union(links) if found else links
+        groups = stored(components(found).withColumnRenamed("node", "digest"), "line-components")
+        # a band is done once all its lines were compared with each other, or are linked
+        partly = leading.groupBy("band").agg((F.sum("n") - F.count("*")).alias("others")).where("others > 1").select("band")
+        rest = waiting.drop("component").join(partly, "band").join(groups, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
+        rest = stored(rest.select("digest", "band", "component"), "partly-compared")
+        split = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
+        waiting, leaders = stored(rest.join(split, "band"), "line-candidates"), leaders * 8
+        if waiting.isEmpty():
+            return groups
 
 
 def without_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -111,10 +99,11 @@ def without_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     and text are one document and keep the same lines.
 
     Lines are candidates if a band of their MinHash signatures is equal. Each is compared, over
-    all its shingles, with the least line of the band, and those that differ from it are
-    compared with more lines of the band in the next round. Links are joined to components. Each
-    different line is treated once, so a line in a third of all documents costs no more."""
-    groups = stored(similar_lines(docs, least), "line-components")
+    all its shingles, with some lines of the band. Links are joined to components, and a band
+    whose lines are not all in one component is compared with more of its lines in the next round,
+    until all pairs between components are. Each different line is treated once, so a line in a
+    third of all documents costs no more."""
+    groups = similar_lines(docs, least)
     spots = joined_small(lines_of(docs).drop("line"), groups, ["digest"], "left").withColumn("line_group", F.coalesce("component", "digest"))
     place = F.struct("doc_id", "document", "number")
     spots = stored(spots.select("document", "doc_id", "number", "line_group"), "line-places")
