@@ -14,8 +14,8 @@ from pitwall.llm.shared import joined_small, row_key, stored
 SHINGLE = 8
 #: Bands of a signature and the minima in each. Lines at a similarity of 0.8 share a band with a probability of 0.997.
 BANDS, ROWS = 8, 3
-#: Lines of a band that the others are compared with at first, and by how much their number grows.
-LEADERS = 8
+#: Lines of a band that the others are compared with at first.
+LEADERS = 4
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -65,27 +65,25 @@ def similar_lines(docs: DataFrame, least: float) -> DataFrame:
     lines = lines_of(docs).select("digest", "line")
     banded = stored(bands(lines.dropDuplicates(["digest"])), "line-bands")
     shared = stored(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "shared-bands")
-    waiting = stored(joined_small(banded, shared, ["band"]).withColumn("component", F.col("digest")), "line-candidates")
-    candidates = stored(waiting.select("digest").distinct(), "candidate-lines")
+    alike = stored(joined_small(banded, shared, ["band"]), "line-candidates")
+    candidates = stored(alike.select("digest").distinct(), "candidate-lines")
     texts = stored(joined_small(lines, candidates, ["digest"]).dropDuplicates(["digest"]), "candidate-texts")
-    found, leaders = None, LEADERS
+    waiting, found, leaders = alike, None, LEADERS
     while True:
-        slots = waiting.groupBy("band", F.pmod(F.xxhash64("digest"), F.lit(leaders)).alias("slot"))
-        leading = stored(slots.agg(F.min("digest").alias("leader"), F.min_by("component", "digest").alias("other"), F.count("*").alias("n")), "leading-lines")
-        pairs = waiting.join(leading.drop("n"), "band").where("component <> other")
-        pairs = pairs.select(F.least("leader", "digest").alias("a"), F.greatest("leader", "digest").alias("b")).distinct()
-        compared = stored(similarities(pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")), "line-similarities")
-        links = compared.where(F.col("similarity") >= least).select("a", "b")
+        # lines without a link are compared with more and more lines of their band, in the end with all
+        slots = alike.join(waiting.select("band").distinct(), "band").groupBy("band", F.pmod(F.xxhash64("digest"), F.lit(leaders)).alias("slot"))
+        leading = stored(slots.agg(F.min("digest").alias("leader"), F.count("*").alias("n")), "leading-lines")
+        met = waiting.join(leading.select("band", "leader"), "band").where("digest <> leader")
+        met = met.select("band", F.least("leader", "digest").alias("a"), F.greatest("leader", "digest").alias("b"))
+        pairs = met.select("a", "b").distinct().join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+        links = stored(similarities(pairs), "line-similarities").where(F.col("similarity") >= least).select("a", "b")
         found = found.union(links) if found else links
-        groups = stored(components(found).withColumnRenamed("node", "digest"), "line-components")
-        # a band is done once all its lines were compared with each other, or are linked
+        linked = met.join(links, ["a", "b"]).select("band", F.explode(F.array("a", "b")).alias("digest"))
         partly = leading.groupBy("band").agg((F.sum("n") - F.count("*")).alias("others")).where("others > 1").select("band")
-        rest = waiting.drop("component").join(partly, "band").join(groups, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
-        rest = stored(rest.select("digest", "band", "component"), "partly-compared")
-        split = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-        waiting, leaders = stored(rest.join(split, "band"), "line-candidates"), leaders * 8
+        waiting = stored(waiting.join(partly, "band").join(linked, ["band", "digest"], "left_anti"), "lines-without-link")
+        leaders *= 8
         if waiting.isEmpty():
-            return groups
+            return stored(components(found).withColumnRenamed("node", "digest"), "line-components")
 
 
 def without_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -99,10 +97,10 @@ def without_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     and text are one document and keep the same lines.
 
     Lines are candidates if a band of their MinHash signatures is equal. Each is compared, over
-    all its shingles, with some lines of the band. Links are joined to components, and a band
-    whose lines are not all in one component is compared with more of its lines in the next round,
-    until all pairs between components are. Each different line is treated once, so a line in a
-    third of all documents costs no more."""
+    all its shingles, with some lines of the band. Those that are linked to none of them are
+    compared with more, in the end with the whole band. Links are joined to components. Two groups of
+    a band stay apart if only lines link them that both had a link before, unless another band joins
+    them. Each different line is treated once, so a line in a third of all documents costs no more."""
     groups = similar_lines(docs, least)
     spots = joined_small(lines_of(docs).drop("line"), groups, ["digest"], "left").withColumn("line_group", F.coalesce("component", "digest"))
     place = F.struct("doc_id", "document", "number")
