@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +17,22 @@ from pyspark.sql import functions as F
 from pitwall.llm.shared import in_slices, stored
 
 #: Longest context, in bytes. Counts are of runs one byte longer.
-DEPTH = 5
-#: Share of all positions that a context must have; so there are at most 1 / FREQUENT of each length.
-FREQUENT = 2e-5
+DEPTH = 6
+#: Times that a context must occur, whatever the number of texts.
+LEAST = 10
 #: Nats, times the context's count, that a longer context must gain over the next shorter one to be kept.
 GAIN = 10.0
+#: Contexts up to this length are bounded by the alphabet and built at once; longer ones are spread by their last SPREAD bytes.
+SPREAD = 3
+#: Runs of a task that builds longer contexts.
+TASK = 500_000
+#: Runs whose probabilities every executor holds, and the places of their table as a power of two.
+FREQUENT, PLACES = 1_500_000, 22
 #: Words whose counts every executor holds.
 COMMON = 50_000
-#: Words counted in a task's memory before they are handed on.
-HELD = 400_000
+#: Words and runs counted in a task's memory before they are handed on.
+HELD, HELD_RUNS = 400_000, 3_000_000
 END = b"\n"
-LANE = 512
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -47,112 +52,121 @@ def stream(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def runs(data: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every run of DEPTH + 1 bytes that ends in a byte of a text, as a number, and how often it occurs."""
-    run = np.zeros(len(data) - DEPTH, np.int64)
+    """The run of DEPTH + 1 bytes that ends in each byte of a text, as a number, and that text."""
+    run = np.zeros(len(data) - DEPTH, np.int64) if len(data) else np.zeros(0, np.int64)
     for i in range(DEPTH + 1):
-        run = run << 8 | data[i : len(data) - DEPTH + i]
-    return np.unique(run[owner[DEPTH:] >= 0], return_counts=True)
-
-
-@dataclass
-class Automaton:
-    """The tree as states: for each state and byte, the next state and the byte's log10 probability."""
-
-    following: np.ndarray
-    chance: np.ndarray
-
-    def score(self, data: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
-        """The log10 probability of each of n texts.
-
-        A state depends on the last DEPTH bytes only, so long texts are cut into lanes that start
-        DEPTH bytes early and run side by side."""
-        lanes = -(-len(data) // LANE)
-        padded = np.full(DEPTH + lanes * LANE, END[0], np.uint8)
-        padded[DEPTH : DEPTH + len(data)] = data
-        rows = np.lib.stride_tricks.sliding_window_view(padded, LANE + DEPTH)[::LANE].T
-        state, out = np.zeros(lanes, np.int32), np.empty((LANE, lanes), np.float32)
-        for i, byte in enumerate(np.ascontiguousarray(rows)):
-            if i >= DEPTH:
-                out[i - DEPTH] = self.chance[state, byte]
-            state = self.following[state, byte]
-        scores = out.T.ravel()[: len(data)].astype(np.float64)
-        return np.bincount(owner + 1, scores, n + 1)[1:]
-
-
-def build(contexts: dict[bytes, np.ndarray]) -> Automaton:
-    """The tree of contexts and the counts of their next bytes, the empty context included.
-
-    A longer context is kept if the gain of its own next-byte distribution over that of the next shorter
-    one, weighted by its count, passes GAIN. Distributions are smoothed by that of the parent
-    (Witten-Bell), at the root by one over all bytes."""
-    chance = {b"": (contexts[b""] + 1) / (contexts[b""].sum() + 256)}
-    for context in sorted(contexts, key=len):
-        if context:
-            parent = next(chance[context[i:]] for i in range(1, len(context) + 1) if context[i:] in chance)
-            count = contexts[context]
-            total, kinds = count.sum(), (count > 0).sum()
-            own = count / total
-            if total * (own[count > 0] * np.log(own[count > 0] / parent[count > 0])).sum() >= GAIN:
-                chance[context] = (count + kinds * parent) / (total + kinds)
-    # a state for every kept context and all its beginnings, so that the next state always follows from the last one
-    states = sorted({context[:i] for context in chance for i in range(len(context) + 1)}, key=lambda x: (len(x), x))
-    number, longer = {x: i for i, x in enumerate(states)}, defaultdict(list)
-    for i, x in enumerate(states[1:], 1):
-        longer[x[:-1]].append((x[-1], i))
-    following = np.zeros((len(states), 256), np.int32)
-    logs = np.empty((len(states), 256), np.float32)
-    for i, x in enumerate(states):
-        if x:  # what isn't known of a state follows from its longest suffix, which is shorter and so comes first
-            suffix = next(number[x[j:]] for j in range(1, len(x) + 1) if x[j:] in number)
-            following[i], logs[i] = following[suffix], logs[suffix]
-        if x in chance:
-            logs[i] = np.log10(chance[x])
-        for byte, state in longer.get(x, ()):
-            following[i, byte] = state
-    return Automaton(following, logs)
+        run = run << 8 | data[i : len(run) + i]
+    inside = owner[DEPTH:] >= 0
+    return run[inside], owner[DEPTH:][inside]
+
+
+def lengthened(run: np.ndarray, n: np.ndarray, chance: np.ndarray, lengths: Iterable[int]) -> np.ndarray:
+    """The probability of each run's last byte after contexts of more ``lengths``, from that after shorter ones.
+
+    A context is kept if it occurs LEAST times and the gain of its own next-byte distribution over that of the next
+    shorter one, weighted by its count, passes GAIN. Distributions are smoothed by that of the shorter context
+    (Witten-Bell), at the root by one over all bytes. All runs of a context must be given together."""
+    for length in lengths:
+        pairs, pair = np.unique(run & (1 << 8 * length + 8) - 1, return_inverse=True)
+        context = np.unique(pairs >> 8, return_inverse=True)[1]
+        count, before = np.bincount(pair, n, len(pairs)), np.empty(len(pairs))
+        before[pair] = chance
+        total = np.bincount(context, count)
+        own = count / np.maximum(total, 1)[context]
+        gain = np.bincount(context, count * np.log(np.where(count > 0, own, before) / before))
+        kept = (total >= LEAST) & (gain >= GAIN) if length else np.ones(len(total), bool)
+        kinds = np.bincount(context, count > 0) if length else np.full(len(total), 256.0)
+        after = (count + kinds[context] * before) / np.maximum(total + kinds, 1)[context]
+        chance = np.where(kept[context], after, before)[pair]
+    return chance
 
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (by hash) and of byte runs, summed up as far as a task's memory allows."""
+    """Counts of words (by hash) and of byte runs, summed up as far as a task's memory allows.
+
+    Both have n, the count in training texts, and seen: for runs, the count in all texts."""
     words: Counter[bytes] = Counter()
-    held = [np.zeros(0, np.int64), np.zeros(0, np.int64)]
+    held: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def rows(kind: str, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([kind] * len(keys), pa.string()), pa.array(keys), pa.array(counts)], ["kind", "key", "n"])
+    def rows(run: bool, *columns: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), run)), *map(pa.array, columns)], ["run", "key", "n", "seen"])
 
     def hashed() -> pa.RecordBatch:
-        keys = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
-        return rows("word", keys, np.fromiter(words.values(), np.int64, len(words)))
+        counts = np.fromiter(words.values(), np.int64, len(words))
+        return rows(False, np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64), counts, counts)
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        key, place = np.unique(np.concatenate([x for x, _ in held]), return_inverse=True)
+        return key, np.bincount(place, np.concatenate([n for _, n in held])).astype(np.int64)
+
+    def summed(key: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+        run, first = np.unique(key >> 1, return_index=True)
+        return rows(True, run, np.add.reduceat(count * (key & 1), first), np.add.reduceat(count, first))
 
     for batch in in_slices(batches, "text"):
         texts = [tokens(x) for x in batch.column("text").to_pylist()]
-        for x in texts:
+        trained = batch.column("trained").to_numpy(zero_copy_only=False).astype(np.int64)
+        for x in compress(texts, trained):
             words.update(x)
         if len(words) > HELD:
             yield hashed()
             words.clear()
-        key, count = runs(*stream(texts))
-        held[0], place = np.unique(np.concatenate([held[0], key]), return_inverse=True)
-        held[1] = np.bincount(place, np.concatenate([held[1], count])).astype(np.int64)
-        if len(held[0]) > 2 * HELD:
-            yield rows("run", *held)
-            held = [np.zeros(0, np.int64), np.zeros(0, np.int64)]
+        run, owner = runs(*stream(texts))
+        # the lowest bit tells training texts
+        held.append(np.unique(run << 1 | trained[owner], return_counts=True))
+        if sum(len(x) for x, _ in held) > HELD_RUNS:
+            held = [merged()]
+            if len(held[0][0]) > HELD_RUNS // 2:
+                yield summed(*held.pop())
     yield hashed()
-    yield rows("run", *held)
+    if held:
+        yield summed(*merged())
+
+
+def _chances(runs: DataFrame) -> DataFrame:
+    """key, seen and chance (log10 probability of the last byte) of every run of ``runs`` (key, n, seen).
+
+    All contexts of a run end in the same bytes, so those longer than the short ones are built side by side."""
+    last = F.col("key").bitwiseAND((1 << 8 * SPREAD) - 1).alias("run")
+    short = runs.groupBy(last).agg(F.sum("n").alias("n")).toPandas().sort_values("run")
+    run = short["run"].to_numpy(np.int64)
+    known = runs.sparkSession.sparkContext.broadcast((run, lengthened(run, short["n"].to_numpy(), np.full(len(run), 1 / 256), range(SPREAD))))
+
+    def deeper(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("key", pa.int64()), ("n", pa.int64()), ("seen", pa.int64())]))
+        key, (run, chance) = rows["key"].to_numpy(), known.value
+        start = chance[np.searchsorted(run, key & (1 << 8 * SPREAD) - 1)] if len(key) else np.zeros(0)
+        found = np.log10(lengthened(key, rows["n"].to_numpy(), start, range(SPREAD, DEPTH + 1))) if len(key) else start
+        yield from rows.select(["key", "seen"]).append_column("chance", pa.array(found, pa.float64())).to_batches(100_000)
+
+    context = F.shiftright("key", 8).bitwiseAND((1 << 8 * SPREAD) - 1)
+    spread = runs.select("key", "n", "seen").repartition(runs.count() // TASK + 1, context)
+    return stored(spread.mapInArrow(deeper, "key long, seen long, chance double"), "run-chances")
+
+
+def _place(run: np.ndarray) -> np.ndarray:
+    return (run.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PLACES)).astype(np.int64)
+
+
+def _frequent(chances: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent runs and their chances, in order of frequency."""
+    level = F.floor(F.log2("seen") * 8)
+    least, n = 1 << 20, 0
+    for r in sorted(chances.groupBy(level.alias("level")).count().collect(), reverse=True):
+        n += r["count"]
+        if n > FREQUENT:
+            break
+        least = r["level"]
+    held = chances.where(level >= least).select("key", F.col("chance").cast("float"), "seen").toArrow()
+    order = np.argsort(held["seen"].to_numpy())
+    return held["key"].to_numpy()[order], held["chance"].to_numpy()[order]
 
 
-def _tree(runs: DataFrame) -> Automaton:
-    """Counts of the frequent contexts, collected and built into the tree."""
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    length = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("length")
-    context = F.expr("shiftrightunsigned(key, 8) & (shiftleft(1L, 8 * length) - 1)").alias("context")
-    counts = runs.select("key", "n", length).select("length", context, F.expr("key & 255").alias("byte"), "n").groupBy("length", "context", "byte").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "context-counts")
-    frequent = counts.groupBy("length", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= FREQUENT * total).select("length", "context")
-    found = {b"": np.zeros(256, np.float32)}
-    for r in counts.join(frequent, ["length", "context"]).toPandas().itertuples():
-        found.setdefault(int(r.context).to_bytes(r.length) if r.length else b"", np.zeros(256, np.float32))[r.byte] = r.n
-    return build(found)
+def _placed(run: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs and chances by place. Of runs with the same place, the most frequent has it."""
+    runs, chances, place = np.full(1 << PLACES, -1, np.int64), np.zeros(1 << PLACES, np.float32), _place(run)
+    runs[place], chances[place] = run, chance
+    return runs, chances
 
 
 def score(docs: DataFrame, training: Column) -> DataFrame:
@@ -163,20 +177,22 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     counts with add-0.1 smoothing) and score (log10 probability by the suffix tree, of the
     words' bytes, a space after each, and the end). NULL counts as the empty text.
 
-    All training texts are counted. The tree is bounded by the share FREQUENT that a context
-    must have, and the COMMON most frequent words by number; both are held by every
-    executor. Counts of all other words are joined."""
+    All training texts are counted. The tree grows with them: it is a stored table of the probability
+    of every run of bytes. Each executor holds the FREQUENT most frequent runs and the COMMON most
+    frequent words; all others are joined."""
     spark = docs.sparkSession
-    counts = docs.where(training).select("text").mapInArrow(_counted, "kind string, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    texts = docs.select("text", F.coalesce(training, F.lit(False)).alias("trained"))
+    counts = texts.mapInArrow(_counted, "run boolean, key long, n long, seen long").groupBy("run", "key").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
     counts = stored(counts, "language-counts")
-    words = counts.where("kind = 'word'").select("key", "n")
+    chances = _chances(counts.where("run"))
+    words = counts.where("not run").select("key", "n")
     summed = words.agg(F.sum("n"), F.count("*")).first()
     total, different = summed[0] or 0, summed[1]
     common = words.orderBy(F.desc("n"), "key").limit(COMMON).toPandas()
-    model = spark.sparkContext.broadcast((_tree(counts.where("kind = 'run'")), dict(zip(common["key"].tolist(), common["n"].tolist(), strict=True))))
+    model = spark.sparkContext.broadcast((_frequent(chances), dict(zip(common["key"].tolist(), common["n"].tolist(), strict=True))))
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known = model.value
+        (frequent, chance), known = _placed(*model.value[0]), model.value[1]
         logs: dict[bytes, float | None] = {}
         row = TaskContext.get().partitionId() << 36
         digest = lambda w: xxhash.xxh64_intdigest(w) - (xxhash.xxh64_intdigest(w) >> 63 << 64)
@@ -189,20 +205,27 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
                 logs[w] = None if n is None else math.log10(n + 0.1)
             found = [[logs[w] for w in x] for x in texts]
             rare = [[digest(w) for w, n in zip(x, y, strict=True) if n is None] for x, y in zip(texts, found, strict=True)]
+            run, owner = runs(*stream(texts))
+            place = _place(run)
+            held = frequent[place] == run
+            ends = np.concatenate([[0], np.cumsum(np.bincount(owner[~held], minlength=len(texts)))])
             columns = {
                 "row": pa.array(range(row, row + len(texts)), pa.int64()), "doc_id": batch.column("doc_id"), "n_tokens": pa.array(map(len, texts), pa.int64()),
-                "common": pa.array([math.fsum(n for n in y if n is not None) for y in found], pa.float64()), "rare": pa.array(rare, pa.list_(pa.int64())), "score": pa.array(tree.score(*stream(texts), len(texts))),
+                "common": pa.array([math.fsum(n for n in y if n is not None) for y in found], pa.float64()), "rare": pa.array(rare, pa.list_(pa.int64())),
+                "score": pa.array(np.bincount(owner[held], chance[place[held]], len(texts)).astype(np.float64)), "runs": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(run[~held])),
             }
             row += len(texts)
             yield pa.RecordBatch.from_pydict(columns)
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    parts = stored(docs.select("doc_id", "text").mapInArrow(scored, f"row long, doc_id {doc_id}, n_tokens long, common double, rare array<long>, score double"), "language-scores")
+    parts = stored(docs.select("doc_id", "text").mapInArrow(scored, f"row long, doc_id {doc_id}, n_tokens long, common double, rare array<long>, score double, runs array<long>"), "language-scores")
     unknown = math.log10(0.1)
     rare = parts.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
     rare = rare.groupBy("row").agg(F.sum(F.coalesce(F.log10(F.col("n") + 0.1), F.lit(unknown))).alias("rare_sum"), F.sum(F.col("n").isNull().cast("long")).alias("new"))
+    others = parts.select("row", F.explode("runs").alias("key")).join(chances.select("key", "chance"), "key").groupBy("row").agg(F.sum("chance").alias("others"))
     each = math.log10(total + 0.1 * (different + 1))
-    return parts.drop("rare").join(rare, "row", "left").select(
+    return parts.drop("rare", "runs").join(rare, "row", "left").join(others, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_tokens") - F.coalesce("new", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("common") + F.coalesce("rare_sum", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"), "score",
+        (F.col("common") + F.coalesce("rare_sum", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"),
+        (F.col("score") + F.coalesce("others", F.lit(0.0))).alias("score"),
     )

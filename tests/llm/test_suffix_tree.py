@@ -13,33 +13,51 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import suffix_tree
 from pitwall.llm.shared import share
-from pitwall.llm.suffix_tree import DEPTH, build, score, stream, tokens
+from pitwall.llm.suffix_tree import DEPTH, score, stream, tokens
 
 
-def test_scores_follow_the_longest_context():
-    rng = random.Random(1)
-    texts = [tokens("".join(rng.choices("ab c", [5, 2, 2, 1], k=rng.randrange(700)))) for _ in range(40)] + [tokens(None)]
-    data, owner = stream(texts)
+def _tree(texts):
+    """The next-byte distribution of every kept context, one context after the other."""
     contexts: dict[bytes, np.ndarray] = {}
+    data, owner = stream(texts)
     for i in np.flatnonzero(owner >= 0):
         for n in range(DEPTH + 1):
             contexts.setdefault(data[i - n : i].tobytes(), np.zeros(256))[data[i]] += 1
-    tree = build({x: c for x, c in contexts.items() if c.sum() > 20})
-    plain = build({b"": contexts[b""]})
-    assert tree.score(data, owner, len(texts)).sum() > plain.score(data, owner, len(texts)).sum()
-    # every state is a distribution, and a text scores the same beside others as alone
-    assert np.allclose((10.0 ** tree.chance.astype(float)).sum(axis=1), 1, atol=1e-4)
-    together = tree.score(data, owner, len(texts))
-    assert np.allclose(together, [tree.score(*stream([x]), 1)[0] for x in texts], atol=1e-3)
-    # next states agree with the longest suffix that is a state: walk a text and compare with a fresh walk of its last bytes
-    state = 0
-    for i, byte in enumerate(data):
-        state = tree.following[state, byte]
-        if i >= DEPTH:
-            fresh = 0
-            for x in data[i - DEPTH + 1 : i + 1]:
-                fresh = tree.following[fresh, x]
-            assert state == fresh
+    chance = {b"": (contexts[b""] + 1) / (contexts[b""].sum() + 256)}
+    for context in sorted(contexts, key=len)[1:]:
+        parent = next(chance[context[i:]] for i in range(1, len(context) + 1) if context[i:] in chance)
+        count = contexts[context]
+        total, kinds, seen = count.sum(), (count > 0).sum(), count > 0
+        if total >= suffix_tree.LEAST and (count[seen] * np.log(count[seen] / total / parent[seen])).sum() >= suffix_tree.GAIN:
+            chance[context] = (count + kinds * parent) / (total + kinds)
+    return chance
+
+
+@pytest.mark.parametrize("frequent", [0, 300, 1_000_000])
+def test_scores_follow_the_longest_context(spark, monkeypatch, frequent):
+    monkeypatch.setattr(suffix_tree, "FREQUENT", frequent)
+    monkeypatch.setattr(suffix_tree, "TASK", 500)
+    rng = random.Random(1)
+    docs = [(i, "".join(rng.choices(["ab", "b", "c", " ", "abcabca"], [5, 2, 2, 1, 1], k=rng.randrange(400)))) for i in range(60)] + [(60, None), (61, "never é seen")]
+    chance = _tree([tokens(x) for i, x in docs if i % 5])
+    assert max(map(len, chance)) == DEPTH and all(math.isclose(x.sum(), 1) for x in chance.values())
+
+    def expected(text):
+        data, owner = stream([tokens(text)])
+        longest = lambda i: next(chance[data[i - n : i].tobytes()] for n in range(DEPTH, -1, -1) if data[i - n : i].tobytes() in chance)
+        return sum(math.log10(longest(i)[data[i]]) for i in np.flatnonzero(owner >= 0))
+
+    got = {r.doc_id: r.score for r in score(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") % 5 != 0).collect()}
+    assert len(got) == len(docs)
+    assert all(math.isclose(got[i], expected(x), rel_tol=1e-5) for i, x in docs)
+
+
+def test_contexts_count_however_large_the_corpus(spark):
+    rng = random.Random(3)
+    filler = ["".join(rng.choices("abcde ", k=50_000)) for _ in range(60)]
+    docs = [*enumerate(filler), (100, "xyzxyzw " * 20), (-1, "xyzxyzw"), (-2, "xyzxyza")]
+    got = {r.doc_id: r.score for r in score(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") >= 0).collect()}
+    assert got[-1] > got[-2] + 1
 
 
 def test_word_scores(spark, monkeypatch):
