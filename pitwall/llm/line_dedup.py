@@ -16,6 +16,9 @@ from pitwall.llm.shared import in_slices, joined_small, row_key, stored
 SHINGLE = 8
 #: Bands of a signature and the minima in each. Lines at a similarity of 0.8 share a band with a probability of 0.985.
 BANDS, ROWS = 8, 4
+#: 64-bit words of a sketch, which bounds the similarity of two lines from above.
+WORDS = 4
+SKETCH = [f"s{i}" for i in range(WORDS)]
 
 
 def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,10 +53,17 @@ def bands(lines: list[str]) -> np.ndarray:
     return keys.T
 
 
+def sketches(lines: list[str]) -> np.ndarray:
+    """WORDS * 64 bits for every line; each shingle sets one. Every bit that differs between two lines is a shingle that only one has."""
+    h, first = shingles(lines)
+    bit, word = np.uint64(1) << (h >> np.uint64(58)), h >> np.uint64(40) & np.uint64(WORDS - 1)
+    return np.stack([np.bitwise_or.reduceat(np.where(word == i, bit, np.uint64(0)), first) for i in range(WORDS)])
+
+
 def similarity(a: str, b: str) -> float:
     """Jaccard similarity of the sets of shingles of two lines."""
-    x, y = (np.unique(shingles([line])[0]) for line in (a, b))
-    common = len(np.intersect1d(x, y, assume_unique=True))
+    x, y = ({line[i : i + SHINGLE] for i in range(max(len(line) - SHINGLE + 1, 1))} for line in (a, b))
+    common = len(x & y)
     return common / (len(x) + len(y) - common)
 
 
@@ -80,27 +90,53 @@ def similar_lines(docs: DataFrame, least: float) -> DataFrame:
     candidates = stored(alike.select("digest").distinct(), "candidate-lines")
     texts = stored(joined_small(lines, candidates, ["digest"]).dropDuplicates(["digest"]), "candidate-texts")
 
+    return linked(alike, texts, least)
+
+
+def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches, "line", 120_000):
+        words = sketches(batch.column("line").to_pylist()).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("digest"), batch.column("size"), *map(pa.array, words)], ["digest", "size", *SKETCH])
+
+
+def linked(alike: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """(digest, component) of lines linked within the bands of ``alike`` (band, digest); ``texts`` has digest and line.
+
+    In the end, any two lines of a band are in one component or were compared."""
+
     def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = [similarity(a, b) >= least for a, b in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
+    size = F.greatest(F.length("line") - SHINGLE + 1, F.lit(1)).cast("long").alias("size")
+    bits = stored(texts.select("digest", "line", size).mapInArrow(_sketched, ", ".join(f"{x} long" for x in ["digest", "size", *SKETCH])), "line-sketches")
+    differing = sum((F.bit_count(F.col(f"x.{i}").bitwiseXOR(F.col(f"y.{i}"))) for i in SKETCH), F.lit(0))
+    possible = differing * (1 + least) <= (F.col("x.size") + F.col("y.size")) * (1 - least) + 1e-6
+    groups = alike.select("digest", F.col("digest").alias("component"))
     waiting, found, leaders = alike, None, 1
     while True:
-        # lines without a link are compared with more and more lines of their band, in the end with all
-        slots = alike.join(waiting.select("band").distinct(), "band").groupBy("band", F.pmod(F.xxhash64("digest"), F.lit(leaders)).alias("slot"))
-        leading = stored(slots.agg(F.min("digest").alias("leader"), F.count("*").alias("n")), "leading-lines")
-        met = waiting.join(leading.select("band", "leader"), "band").where("digest <> leader")
-        met = met.select("band", F.least("leader", "digest").alias("a"), F.greatest("leader", "digest").alias("b"))
-        pairs = met.select("a", "b").distinct().join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+        # lines outside the largest component of their band are compared with more and more lines of other components, in the end with all
+        members = waiting.join(groups, "digest", "left").withColumn("component", F.coalesce("component", "digest")) if found else waiting.withColumn("component", F.col("digest"))
+        members = stored(members, "band-members")
+        parts = members.groupBy("band", "component").agg(F.count("*").alias("n"))
+        parts = parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+        apart = stored(members.join(parts.where("parts > 1").drop("parts"), "band").join(bits, "digest"), "lines-apart")
+        if apart.isEmpty():
+            return groups if found else groups.where("false")
+        every = F.col("n") <= 8 * leaders
+        slot = F.when(every, F.col("digest")).otherwise(F.pmod(F.xxhash64("digest"), F.lit(leaders))).alias("slot")
+        line = F.struct("digest", "component", "size", *SKETCH)
+        leading = stored(apart.groupBy("band", slot).agg(F.min_by(line, "digest").alias("leader")).select("band", "leader.*"), "leading-lines")
+        other = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
+        met = apart.where("component <> largest").alias("x").join(leading.alias("y"), other & possible)
+        pairs = met.select(F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b")).distinct()
+        pairs = pairs.join(texts.select(F.col("digest").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("digest").alias("b"), F.col("line").alias("y")), "b")
         links = stored(pairs.select("a", "b", "x", "y").mapInArrow(verified, "a long, b long"), "line-links")
         found = found.union(links) if found else links
-        linked = met.join(links, ["a", "b"]).select("band", F.explode(F.array("a", "b")).alias("digest"))
-        partly = leading.groupBy("band").agg((F.sum("n") - F.count("*")).alias("others")).where("others > 1").select("band")
-        waiting = stored(waiting.join(partly, "band").join(linked, ["band", "digest"], "left_anti"), "lines-without-link")
+        groups = stored(components(found).withColumnRenamed("node", "digest"), "line-components")
+        waiting = apart.where(~every).select("band", "digest")
         leaders *= 8
-        if waiting.isEmpty():
-            return stored(components(found).withColumnRenamed("node", "digest"), "line-components")
 
 
 def without_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -113,11 +149,9 @@ def without_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     are; a document may lose all its lines, but no row is dropped. Rows that are equal in doc_id
     and text are one document and keep the same lines.
 
-    Lines are candidates if a band of their MinHash signatures is equal. Each is compared, over
-    all its shingles, with one line of the band. Those that are not linked to it are
-    compared with more, in the end with the whole band. Links are joined to components. Two groups of
-    a band stay apart if only lines link them that both had a link before, unless another band joins
-    them. Each different line is treated once, so a line in a third of all documents costs no more."""
+    Lines are candidates if a band of their MinHash signatures is equal. All candidates of a band are
+    compared, over all their shingles, unless other links join them already or sketches rule the
+    similarity out. Links are joined to components. Each different line is treated once, so a line in a third of all documents costs no more."""
     groups = similar_lines(docs, least)
     spots = joined_small(lines_of(docs).drop("line"), groups, ["digest"], "left").withColumn("line_group", F.coalesce("component", "digest"))
     place = F.struct("doc_id", "document", "number")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pitwall.llm.line_dedup import without_repeated_lines
+from pitwall.llm.line_dedup import linked, without_repeated_lines
 
 
 def _shingles(line):
@@ -58,3 +58,13 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or -1, r.text, r.n_lines, r.n_removed) for r in without_repeated_lines(docs).collect())
     assert got == [(-1, "same line", 1, 0), (1, "other", 2, 1), (1, "other", 2, 1), (2, "", 1, 1)]
     assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_chains_within_one_band(spark):
+    rng = random.Random(5)
+    chains = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=700)) for _ in range(2)]
+    # only neighbours in a chain are alike
+    lines = [(rng.getrandbits(60), x[i : i + 60], n) for n, x in enumerate(chains) for i in range(0, 600, 5)]
+    texts = spark.createDataFrame([x[:2] for x in lines], "digest long, line string")
+    got = {r.digest: r.component for r in linked(texts.selectExpr("1L as band", "digest"), texts, 0.8).collect()}
+    assert got == {x: min(y for y, _, m in lines if m == n) for x, _, n in lines}
