@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pitwall.llm.components import components
 from pitwall.llm.shared import in_slices, joined_small, row_key, stored
 
-#: Characters of a shingle.
-SHINGLE = 8
+#: Characters of a shingle. Lines that differ in one character are alike (0.8) from 39 characters on.
+SHINGLE = 4
 #: Bands of a signature and the minima in each. Lines at a similarity of 0.8 share a band with a probability of 0.985.
 BANDS, ROWS = 8, 4
 #: 64-bit words of a sketch, which bounds the similarity of two lines from above.

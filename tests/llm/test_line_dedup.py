@@ -8,7 +8,7 @@ from pitwall.llm.line_dedup import linked, without_repeated_lines
 
 
 def _shingles(line):
-    return {line[i : i + 8] for i in range(max(1, len(line) - 7))}
+    return {line[i : i + 4] for i in range(max(1, len(line) - 3))}
 
 
 def _expected(docs, similarity):
@@ -60,11 +60,17 @@ def test_odd_rows(spark):
     assert without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_that_differ_in_one_character(spark):
+    docs = [(i, f"Copyright {2010 + i} by the authors, all rights reserved.\nown text {i}") for i in range(9)]
+    got = without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {i: int(i > 0) for i in range(9)}
+
+
 def test_chains_within_one_band(spark):
     rng = random.Random(5)
     chains = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=700)) for _ in range(2)]
     # only neighbours in a chain are alike
-    lines = [(rng.getrandbits(60), x[i : i + 60], n) for n, x in enumerate(chains) for i in range(0, 600, 5)]
+    lines = [(rng.getrandbits(60), x[i : i + 60], n) for n, x in enumerate(chains) for i in range(0, 600, 6)]
     texts = spark.createDataFrame([x[:2] for x in lines], "digest long, line string")
     got = {r.digest: r.component for r in linked(texts.selectExpr("1L as band", "digest"), texts, 0.8).collect()}
     assert got == {x: min(y for y, _, m in lines if m == n) for x, _, n in lines}
