@@ -5,7 +5,7 @@ from __future__ import annotations
 import hmac
 import re
 from collections.abc import Callable, Iterable, Iterator
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 from math import isqrt
 
@@ -15,6 +15,21 @@ from pyspark.sql import types as T
 
 ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # to the end of 2099
+COUNTRY = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3})")
+PHONES = [
+    r"\+[0-9]{1,3}[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}[ -]?[0-9]{4}(?![0-9])",
+    # other groupings after a country code: 8 to 13 digits in all
+    r"\+[1-9](?:[ .()/-]{0,2}[0-9]){7,12}(?![0-9])",
+    # an area code in brackets
+    r"(?<![0-9A-Za-z])\((?:0[1-9][0-9]{0,3}|[2-9][0-9]{2})\)[ -]?[0-9]{2,4}(?:[ -]?[0-9]{2,4}){1,2}(?![0-9])",
+    # a zero before the area code: 9 to 12 digits in all, not a date and a time
+    r"(?<![0-9A-Za-z_.+/-])(?![0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4})0[1-9](?:[ /-]?[0-9]){7,10}(?![0-9A-Za-z_]|[ ./-][0-9])",
+    r"(?<![0-9A-Za-z_.+/-])[2-9][0-9]{2}[-. ][0-9]{3}[-. ][0-9]{4}(?![0-9A-Za-z_]|[ ./-][0-9])",
+]
+DATES = [
+    r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])",
+    *(rf"(?<![0-9./-])(?:[0-9]{{4}}{x}[0-9]{{1,2}}{x}[0-9]{{1,2}}|[0-9]{{1,2}}{x}[0-9]{{1,2}}{x}[0-9]{{4}})(?![0-9]|[./-][0-9])" for x in (r"\.", "/", "-")),
+]
 
 
 def permuted(x: int, size: int, key: bytes, kind: str) -> int:
@@ -51,18 +66,38 @@ def _card(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str:
-    country, number = re.match(r"(\+\d{1,3})(.*)", text).groups()
-    digits = re.sub(r"\D", "", number)
-    return country + _refilled(number, f"{permuted(int(digits), 10 ** len(digits), key, 'phone' + country):0{len(digits)}d}")
+    """The country code, or the zero before an area code, stays."""
+    prefix = COUNTRY.match(text)[0] if text[0] == "+" else "0" if re.sub(r"\D", "", text)[0] == "0" else ""
+    digits = re.sub(r"\D", "", text)
+    start = len(prefix.lstrip("+"))
+    n, new = len(digits) - start, digits[start:]
+    while True:
+        new = f"{permuted(int(new), 10**n, key, 'phone' + prefix):0{n}d}"
+        # area codes don't begin with these
+        if text[0] == "+" or new[0] not in ("0" if prefix else "01"):
+            return _refilled(text, digits[:start] + new)
 
 
 def _date(text: str, key: bytes) -> str | None:
-    year, month, day = map(int, text.split("-"))
-    try:
-        number = (date(year, month, day) - FIRST_DAY).days
-    except ValueError:
-        return None
-    return str(FIRST_DAY + timedelta(permuted(number, DAYS, key, "date"))) if 0 <= number < DAYS else None
+    """Year first, or last after day and month; with slashes or dashes the month comes first if it can."""
+    mark = re.search(r"\D", text)[0]
+    parts = text.split(mark)
+    orders = ["%Y{0}%m{0}%d"] if len(parts[0]) == 4 else ["%d{0}%m{0}%Y"] if mark == "." else ["%m{0}%d{0}%Y", "%d{0}%m{0}%Y"]
+    for order in orders:
+        try:
+            number = (datetime.strptime(text, order.format(mark)).date() - FIRST_DAY).days
+        except ValueError:
+            continue
+        if not 0 <= number < DAYS:
+            return None
+        while True:
+            number = permuted(number, DAYS, key, "date")
+            day = FIRST_DAY + timedelta(number)
+            if order == orders[0] or day.day > 12:  # else it would read as month first
+                new = day.strftime(order.format(mark))
+                short = any(len(x) == 1 for x in parts)
+                return mark.join(x.lstrip("0") for x in new.split(mark)) if short else new
+    return None
 
 
 def _address(text: str, key: bytes) -> str | None:
@@ -89,9 +124,9 @@ def _mail(text: str, key: bytes) -> str:
 
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "mail": (r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
-    "phone": (r"\+[0-9]{1,3}[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}[ -]?[0-9]{4}(?![0-9])", _phone),
+    "phone": ("|".join(PHONES), _phone),
     "card": (r"(?<![0-9.])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])", _card),
-    "date": (r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])", _date),
+    "date": ("|".join(DATES), _date),
     "address": (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", _address),
 }
 FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
@@ -114,8 +149,8 @@ def pseudonymised(text: str, key: bytes) -> tuple[str, list[dict]]:
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """The rows of ``docs`` with personal data in ``text`` replaced, and ``replaced``: kind, start and end of each.
 
-    Mail addresses, phone numbers, payment cards with a right check digit, calendar dates
-    and IPv4 addresses are permuted within their format by ``key``. Equal values so get equal
+    Mail addresses, phone numbers (with a country or an area code), payment cards with a right check
+    digit, calendar dates in digits with a year of four (year, month or day first) and IPv4 addresses are permuted within their format by ``key``. Equal values so get equal
     pseudonyms in every document and different ones never the same, and who has the key can
     reverse them. Numbers that fail validation stay. NULL texts stay NULL with nothing
     replaced; a column named ``replaced`` is overwritten."""

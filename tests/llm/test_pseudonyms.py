@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pitwall.llm.pseudonyms import luhn_sum, permuted, pseudonymise
+from pitwall.llm.pseudonyms import luhn_sum, permuted, pseudonymise, pseudonymised
 
 KEY = b"made up for the test"
 
@@ -28,3 +28,21 @@ def test_values_keep_their_format_and_links(spark):
     assert all(r.text == r.value and not r.replaced for r in rows if r.doc_id == 3)
     assert [(r.text, r.replaced) for r in rows if r.doc_id > 3] == [(None, []), ("", [])]
     assert {(r.replaced[0].start, r.replaced[0].end) for r in rows if r.doc_id == 1} == {(2, 2 + len(x)) for x in private}
+
+
+def test_phone_numbers_and_dates_of_other_formats():
+    phones = ["(017) 555-7713", "+44 20 7946 0958", "+33 1 23 45 67 89", "020 7946 0958", "01 23 45 67 89", "609-555-7932", "+5 555 555 5555", "(609) 555-7932", "+442079460958"]
+    dates = ["31.12.1980", "12/31/1980", "31/12/1980", "1980/12/31", "31-12-1980", "1.2.1980"]
+    for kind, values in (("phone", phones), ("date", dates)):
+        for x in values:
+            new, spans = pseudonymised(f"on {x}, then", KEY)
+            assert spans == [{"kind": kind, "start": 3, "end": 3 + len(x)}], x
+            assert new != f"on {x}, then" and pseudonymised(new, KEY)[1][0]["kind"] == kind
+            assert x == "1.2.1980" or re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", f"on {x}, then")
+    new = {x: pseudonymised(x, KEY)[0] for x in phones}
+    assert re.sub(" ", "", new["+44 20 7946 0958"]) == new["+442079460958"]
+    for x in ("32.12.1980", "13/32/1980", "1.2.3", "0.123456789", "1234567890", "555-7713"):
+        assert pseudonymised(x, KEY) == (x, [])
+    assert [x["kind"] for x in pseudonymised("01/02/2003 10:30", KEY)[1]] == ["date"]
+    days = [f"{a:02}/{b:02}/1980" for a in range(1, 32) for b in range(1, 32) if min(a, b) <= 12 and max(a, b) <= 28]
+    assert len({pseudonymised(x, KEY)[0] for x in days}) == len(days)
