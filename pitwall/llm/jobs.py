@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontamination, line_dedup, packing, pseudonyms, secrets, simhash, suffix_tree, token_counts, toxicity, vectors
+from pitwall.llm import decontamination, divergence, line_dedup, packing, pseudonyms, secrets, simhash, suffix_tree, token_counts, toxicity, vectors
 from pitwall.llm.shared import share, table
 from pitwall.session import scratch_root
 
@@ -91,3 +91,8 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     held_out = share(F.col("doc_id"), 10) == 0
     scored = suffix_tree.score(table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """For every language and source: its distance to the other sources, and the terms it overuses most."""
+    return divergence.report(divergence.divergence(table(spark, folder, "documents")))
