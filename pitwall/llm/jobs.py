@@ -8,12 +8,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontamination, divergence, line_dedup, packing, pseudonyms, secrets, simhash, suffix_tree, token_counts, toxicity, vectors
+from pitwall.llm import decontamination, divergence, line_dedup, packing, pseudonyms, quality, secrets, simhash, suffix_tree, token_counts, toxicity, vector_codes, vectors
 from pitwall.llm.shared import share, table
 from pitwall.session import scratch_root
 
 #: Documents with more tokens are too long for one context window.
 TOKEN_LIMIT = 512
+#: Documents with at least this chance of good quality are worth keeping.
+GOOD_ENOUGH = 0.7
 
 
 def tokenizer_file() -> str:
@@ -96,3 +98,17 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
 def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
     """For every language and source: its distance to the other sources, and the terms it overuses most."""
     return divergence.report(divergence.divergence(table(spark, folder, "documents")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is of good quality, from a network fitted on three quarters of the labels."""
+    docs, held_out = table(spark, folder, "documents"), share(F.col("doc_id"), 4) == 2
+    model = quality.train(docs, table(spark, folder, "labels").where(~held_out))
+    scored = quality.score(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings as codes of 16 bytes, with what the codes lose, and a digest of the codebooks."""
+    codes = vector_codes.compress(table(spark, folder, "embeddings"))
+    return vector_codes.with_label_errors(codes.rows).select("vec_id", "code", "error", "label_error", F.lit(codes.digest()).alias("codebooks_sha256"))
