@@ -4,19 +4,23 @@ and returns a DataFrame.
 
 Jobs about the maintained tables first bring a warehouse up to date by replaying every
 delivery in order (ingest, then refresh the reporting tables).  The warehouse lives in
-the shared folder named by ``spark.checkpoint.dir``, under a digest of the input files;
-the replay logs each completed delivery, so later jobs over the same input resume from
-the log instead of loading again.  Analyses of the feeds read them directly.
+the shared folder named by ``spark.checkpoint.dir``, one for each input folder. While the
+input files stay as they are, later jobs use it at once; when files are added or change,
+only the deliveries from the first difference on are applied.  Analyses of the feeds read
+them directly.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import analytics, laps, presentation, quality, reports
+from pitwall.operators import tables as store
+from pitwall.plans import analytics, history, laps, presentation, quality, reports
 from pitwall.plans import pipeline as pipe
 from pitwall.plans.ingest import DEFAULT_DATA_SOURCE
-from pitwall.plans.layout import Warehouse
+from pitwall.plans.layout import APPLIED, Warehouse
 from pitwall.session import fingerprint, scratch_root
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.readers import FeedTables
@@ -24,7 +28,7 @@ from pitwall.sources.readers import FeedTables
 
 # Version of the stored tables' layout and merge rules; a new version replays into a new
 # folder instead of resuming one written under other rules.
-LAYOUT_VERSION = "4"
+LAYOUT_VERSION = "5"
 
 
 def feeds(spark: SparkSession, source_dir: str) -> FeedTables:
@@ -32,17 +36,19 @@ def feeds(spark: SparkSession, source_dir: str) -> FeedTables:
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
-    """Where the warehouse replayed from ``source_dir`` lives: a digest of the input files
-    and of the layout version, under the shared scratch folder."""
-    src = feeds(spark, source_dir)
-    digest = fingerprint(spark, [src.path(f) for f in FEEDS.values()])
-    return Warehouse(spark, f"{scratch_root(spark)}/pitwall-warehouse/v{LAYOUT_VERSION}-{digest}")
-
-
-def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse replayed from ``source_dir`` (created or resumed as needed)."""
-    wh = warehouse_for(spark, source_dir)
-    pipe.replay_all_deliveries(spark, feeds(spark, source_dir), wh, DEFAULT_DATA_SOURCE)
+    """Where the warehouse of an input folder lives, under the shared scratch folder."""
+    name = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return Warehouse(spark, f"{scratch_root(spark)}/pitwall-warehouse/v{LAYOUT_VERSION}-{name}")
+
+
+def warehouse(spark: SparkSession, source_dir: str, data_source: str = DEFAULT_DATA_SOURCE) -> Warehouse:
+    """The warehouse of an input folder, brought up to date if a file was added, changed or removed."""
+    wh, src = warehouse_for(spark, source_dir), feeds(spark, source_dir)
+    state, last = fingerprint(spark, [src.path(f) for f in FEEDS.values()]), f"{wh.root}/_last_input"
+    if store.path_exists(spark, last) and spark.read.text(last).first()[0] == state:
+        return wh
+    history.catch_up(src, wh, data_source)
+    spark.createDataFrame([(state,)], "value string").coalesce(1).write.mode("overwrite").text(last)
     return wh
 
 
@@ -102,29 +108,39 @@ def _latest(spark, source_dir) -> str:
     return quality.latest_file_date(feeds(spark, source_dir))
 
 
-def ingest_delivery(spark, source_dir):
-    """Load all eight feeds of the latest delivery (again); counts per processed table."""
-    wh = warehouse(spark, source_dir)
-    return pipe.ingest_delivery(spark, feeds(spark, source_dir), wh, _latest(spark, source_dir))
+def ingest_delivery(spark, source_dir, file_date=None, data_source=DEFAULT_DATA_SOURCE):
+    """Load all eight feeds of one delivery, the latest by default, (again); counts per processed table."""
+    wh = warehouse(spark, source_dir, data_source)
+    return pipe.ingest_delivery(spark, feeds(spark, source_dir), wh, file_date or _latest(spark, source_dir), data_source)
 
 
 def replay_all_deliveries(spark, source_dir):
-    """Row count of every stored table after each delivery, replaying from nothing (or
-    resuming after the last delivery logged in the warehouse for this input)."""
-    return pipe.replay_all_deliveries(spark, feeds(spark, source_dir), warehouse_for(spark, source_dir),
-                                      DEFAULT_DATA_SOURCE)
+    """Row count of every stored table after each delivery, from the log of deliveries applied in order."""
+    wh = warehouse(spark, source_dir)
+    return store.read_table(spark, wh.applied_path, APPLIED).select("file_date", "table_name", "row_count")
 
 
-def refresh_presentation(spark, source_dir):
-    """Refresh the four reporting tables for the latest delivery; rows written per table."""
+def refresh_presentation(spark, source_dir, file_date=None):
+    """Refresh the four reporting tables for one delivery, the latest by default; rows written per table."""
     wh = warehouse(spark, source_dir)
-    return pipe.refresh_presentation(spark, wh, _latest(spark, source_dir))
+    return pipe.refresh_presentation(spark, wh, file_date or _latest(spark, source_dir))
+
+
+def process_delivery(spark, source_dir, file_date=None, data_source=DEFAULT_DATA_SOURCE):
+    """Ingest and refresh one delivery, the latest by default; row count of each stored table after it."""
+    wh = warehouse(spark, source_dir, data_source)
+    return pipe.process_delivery(spark, feeds(spark, source_dir), wh, file_date or _latest(spark, source_dir), data_source)
 
 
-def process_delivery(spark, source_dir):
-    """Ingest and refresh the latest delivery; row count of each stored table after it."""
+def withdraw_delivery(spark, source_dir, file_date=None):
+    """Take one delivery, the latest by default, back out of a copy of the stored tables; what that changes per table."""
     wh = warehouse(spark, source_dir)
-    return pipe.process_delivery(spark, feeds(spark, source_dir), wh, _latest(spark, source_dir))
+    file_date = file_date or max(history.held(wh), default=None)
+    if file_date not in history.held(wh):
+        raise history.UnknownDelivery(f"no delivery {file_date!r}")
+    without = history.branch(wh, run_folder(spark, "withdrawn"))
+    history.withdraw(feeds(spark, source_dir), without, file_date)
+    return history.difference(wh, without)
 
 
 # ---------------------------------------------------------------- reporting tables

@@ -29,6 +29,7 @@ the deliveries in order rebuilds any table (see ``pitwall.plans.pipeline``).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -236,6 +237,31 @@ def merge_update(
     overwrite_partitions(merged, path, spec)
 
 
+def empty_partitions(spark: SparkSession, path: str, spec: TableSpec, partitions) -> None:
+    """Replace the given partitions that exist by ones without rows.
+
+    A dynamic overwrite leaves partitions alone that its input has no rows for, so each is
+    overwritten on its own."""
+    inner = T.StructType([f for f in spec.storage_schema.fields if f.name != spec.partition_col])
+    for folder in partition_folders(spark, path, spec, partitions):
+        empty(spark, inner).coalesce(1).write.mode("overwrite").parquet(folder)
+
+
+def restore_keys(spark: SparkSession, kept: DataFrame, path: str, spec: TableSpec) -> None:
+    """Undo a keyed merge: ``kept`` holds every key that it wrote, with the row that was there
+    before, or ``existed`` = false for a key that was new. Other rows stay."""
+    parts = touched_partitions(kept, spec)
+    if not parts:
+        return
+    target = read_stored(spark, path, spec, parts)
+    others = upsert_rows(target, _conform(kept, spec), spec.keys).join(
+        kept.where("not existed").select(*(F.col(k).alias(f"new_{k}") for k in spec.keys)),
+        reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in spec.keys]), "left_anti")
+    left = set(touched_partitions(others, spec))
+    overwrite_partitions(others, path, spec, conformed=True)
+    empty_partitions(spark, path, spec, [p for p in parts if p not in left])
+
+
 def drop_partitions(spark: SparkSession, path: str, spec: TableSpec, partitions) -> None:
     """Delete the folders of the given partition values (missing ones are skipped)."""
     fs, root = _fs(spark, path)

@@ -88,6 +88,7 @@ def classify_fact_delivery(raw: DataFrame, f: Feed) -> DataFrame:
 
 
 def ingest_dimension(raw: DataFrame, f: Feed, wh: Warehouse, data_source: str, now=None) -> dict:
+    wh.remember(f.table)
     store.refresh(conform(raw, f, data_source, now), wh.path(f.table), wh.spec(f.table))
     # the new table's row count comes from the Parquet footers of the files just written
     n = wh.read(f.table).count()
@@ -108,7 +109,7 @@ def label_counts(labelled: DataFrame, partition: Column):
     return counts, store.sort_values(parts)
 
 
-def ingest_fact(raw: DataFrame, f: Feed, wh: Warehouse, data_source: str, now=None) -> dict:
+def ingest_fact(raw: DataFrame, f: Feed, wh: Warehouse, file_date: str, data_source: str, now=None) -> dict:
     spec = wh.spec(f.table)
     labelled = classify_fact_delivery(raw, f).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -119,8 +120,12 @@ def ingest_fact(raw: DataFrame, f: Feed, wh: Warehouse, data_source: str, now=No
         written = counts.get(None, 0)
         if rejected:
             wh.write_quarantine(f.table, quarantine_rows(bad, f.name, f.raw_columns))
+        else:
+            wh.clear_quarantine(f.table, file_date)
         if written:
-            store.upsert(wh.spark, conform(good, f, data_source, now), wh.path(f.table), spec, parts)
+            rows = conform(good, f, data_source, now)
+            wh.remember(f.table, rows, parts)
+            store.upsert(wh.spark, rows, wh.path(f.table), spec, parts)
     finally:
         labelled.unpersist()
     return {"table_name": f.table, "rows_read": rows_read, "rows_written": written,
@@ -137,7 +142,7 @@ def ingest_feed(source, wh: Warehouse, feed_name, file_date: str,
     raw = source.delivery(f, check_file_date(file_date))
     if f.kind == "dimension":
         return ingest_dimension(raw, f, wh, data_source, now)
-    return ingest_fact(raw, f, wh, data_source, now)
+    return ingest_fact(raw, f, wh, file_date, data_source, now)
 
 
 def run_together(tasks, workers: int = 4) -> list:

@@ -8,6 +8,9 @@ location on a cluster).
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,13 +136,26 @@ APPLIED = TableSpec(
 )
 
 
+# One row per delivery: what it held (a digest), whether its changes are in the tables
+# ('started', 'applied' or 'withdrawn'), and where the rows it replaced are kept.
+DELIVERIES = TableSpec(
+    "deliveries",
+    _schema("file_date string, state string, digest string, undo_path string, tables_before string"),
+    partition_by="file_date",
+)
+
+
 class Warehouse:
-    """Folders of the processed, presentation and quarantine tables under one root."""
+    """Folders of the processed, presentation and quarantine tables under one root.
+
+    While a delivery is applied (from :meth:`begin` on), :meth:`remember` keeps the rows that
+    it is about to replace, so that :mod:`pitwall.plans.history` can take it back."""
 
     def __init__(self, spark: SparkSession, root: str, bucket_width: int = store.DEFAULT_BUCKET_WIDTH):
         self.spark = spark
         self.root = root.rstrip("/")
         self.bucket_width = bucket_width
+        self._undo: tuple[str, set[str]] | None = None
 
     def spec(self, name: str) -> TableSpec:
         spec = PROCESSED.get(name) or PRESENTATION.get(name)
@@ -165,6 +181,12 @@ class Warehouse:
         """Store a delivery's rejected rows; re-running the delivery replaces them."""
         store.overwrite_partitions(rejects, self.quarantine_path(table), QUARANTINE)
 
+    def clear_quarantine(self, table: str, file_date: str) -> None:
+        """Empty the quarantine of a delivery that has no rejected rows (any more)."""
+        path = self.quarantine_path(table)
+        if store.table_exists(self.spark, path):
+            store.empty_partitions(self.spark, path, QUARANTINE, [file_date])
+
     def read_quarantine(self, tables=None) -> DataFrame:
         names = tables or list(PROCESSED) + list(PRESENTATION)
         out = None
@@ -182,6 +204,56 @@ class Warehouse:
         df = store.read_table(self.spark, self.applied_path, APPLIED)
         return {r[0] for r in df.select("file_date").distinct().collect()}
 
+    # record of deliveries and of the rows that they replaced
+    @property
+    def deliveries_path(self) -> str:
+        return f"{self.root}/_deliveries"
+
+    def deliveries(self) -> dict[str, dict]:
+        """The record of every delivery ever begun, by its date."""
+        rows = store.read_table(self.spark, self.deliveries_path, DELIVERIES).collect()
+        return {r["file_date"]: r.asDict() for r in rows}
+
+    def record(self, entry: dict) -> None:
+        rows = self.spark.createDataFrame([tuple(entry.get(c) for c in DELIVERIES.columns)], DELIVERIES.schema)
+        store.overwrite_partitions(rows.coalesce(1), self.deliveries_path, DELIVERIES)
+
+    def begin(self, file_date: str, digest: str | None = None) -> dict:
+        """Open a delivery's record before its first write.
+
+        A delivery that is applied again, or was cut off, keeps the rows first set aside for it:
+        the tables already hold its changes."""
+        entry = self.deliveries().get(file_date)
+        if entry is None or entry["state"] == "withdrawn":
+            there = [name for name in [*PROCESSED, *PRESENTATION] if self.exists(name)]
+            entry = {"file_date": file_date, "state": "started", "digest": digest, "tables_before": ",".join(there),
+                     "undo_path": f"{self.root}/_replaced/{file_date}-{uuid.uuid4().hex[:12]}"}
+            self.record(entry)
+        self._undo = entry["undo_path"], set(entry["tables_before"].split(","))
+        return entry
+
+    def remember(self, name: str, rows: DataFrame | None = None, partitions=None) -> None:
+        """Set aside what the next write to a table replaces.
+
+        ``rows``: the rows to be written by key; their keys are kept with the stored row of each,
+        if there is one. Without ``rows``, the whole table is kept."""
+        if self._undo is None or name not in self._undo[1]:
+            return
+        path = f"{self._undo[0]}/{name}"
+        if store.path_exists(self.spark, f"{path}/_SUCCESS"):
+            return
+        if rows is None:
+            self.read(name).write.mode("overwrite").parquet(path)
+            return
+        spec = self.spec(name)
+        if partitions is None:
+            partitions = store.touched_partitions(rows, spec)
+        stored = self.read(name, partitions).withColumn("existed", F.lit(True)).alias("t")
+        keys = rows.select(*(F.col(k).cast(spec.schema[k].dataType).alias(k) for k in spec.keys)).alias("s")
+        same = reduce(lambda a, b: a & b, [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in spec.keys])
+        columns = [F.col(f"{'s' if c in spec.keys else 't'}.{c}") for c in spec.columns]
+        keys.join(stored, same, "left").select(*columns, F.coalesce("existed", F.lit(False)).alias("existed")).write.mode("overwrite").parquet(path)
+
     def mark_applied(self, file_date: str, counts) -> None:
         """Log a completed delivery with the row count of every stored table after it.
 

@@ -54,6 +54,7 @@ def check_complete(source, file_date: str) -> None:
 def ingest_delivery_stats(source, wh: Warehouse, file_date: str,
                           data_source: str = DEFAULT_DATA_SOURCE, now: Column | None = None) -> list[dict]:
     check_complete(source, check_file_date(file_date))
+    wh.begin(file_date)
     return ingest_all_feeds(source, wh, file_date, data_source, now)
 
 
@@ -70,7 +71,8 @@ def ingest_delivery(spark: SparkSession, source, wh: Warehouse, file_date: str,
 def refresh_presentation(spark: SparkSession, wh: Warehouse, file_date: str,
                          now: Column | None = None) -> DataFrame:
     """Refresh the four reporting tables for one ingested delivery."""
-    stats = presentation.refresh_presentation(wh, check_file_date(file_date), now)
+    wh.begin(check_file_date(file_date))
+    stats = presentation.refresh_presentation(wh, file_date, now)
     return spark.createDataFrame(
         [(s["table_name"], s["rows_written"], s["seasons_refreshed"]) for s in stats], REFRESH_SCHEMA
     )
@@ -90,13 +92,17 @@ def table_counts(wh: Warehouse) -> list[tuple[str, int]]:
 
 
 def apply_delivery(source, wh: Warehouse, file_date: str, data_source: str = DEFAULT_DATA_SOURCE,
-                   now: Column | None = None) -> list[tuple[str, int]]:
-    """Ingest and refresh one delivery, log it as applied, return table row counts."""
+                   now: Column | None = None, digest: str | None = None) -> list[tuple[str, int]]:
+    """Ingest and refresh one delivery, log it as applied, return table row counts.
+
+    ``digest`` says what the delivery holds, for finding later whether it has changed."""
     check_complete(source, file_date)
+    entry = wh.begin(file_date, digest)
     ingest_all_feeds(source, wh, file_date, data_source, now)
     presentation.refresh_presentation(wh, file_date, now)
     counts = table_counts(wh)
     wh.mark_applied(file_date, counts)
+    wh.record(entry | {"state": "applied", "digest": digest or entry["digest"]})
     return counts
 
 

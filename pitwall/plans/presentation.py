@@ -131,6 +131,8 @@ def _write_batch(wh: Warehouse, table: str, batch: DataFrame, keys, file_date: s
         wh.write_quarantine(
             table, quarantine_rows(bad.withColumn("file_date", F.lit(file_date)), table, cols)
         )
+    else:
+        wh.clear_quarantine(table, file_date)
     return good, counts.get(None, 0), rejected, labelled, parts
 
 
@@ -145,6 +147,7 @@ def refresh_race_results(wh: Warehouse, file_date: str, now: Column | None = Non
     good, written, rejected, labelled, parts = _write_batch(wh, "race_results", batch, spec.keys, file_date)
     try:
         if written:
+            wh.remember("race_results", good, parts)
             store.upsert(wh.spark, good.withColumn("created_date", now), wh.path("race_results"), spec, parts)
     finally:
         labelled.unpersist()
@@ -168,6 +171,7 @@ def _refresh_standings(wh: Warehouse, table: str, file_date: str, rows_fn) -> di
     rows = rows_fn(wh.read("race_results").where(F.col("race_year").isin(seasons))).select(*spec.columns).persist()
     try:
         written = rows.count()
+        wh.remember(table, rows, seasons)
         target = store.read_stored(wh.spark, wh.path(table), spec, seasons)
         merged = upsert_rows(target, rows, spec.keys)
         store.overwrite_partitions(merged, wh.path(table), spec)
@@ -196,6 +200,7 @@ def refresh_calculated_race_results(wh: Warehouse, file_date: str, now: Column |
                                                             spec.keys, file_date)
     try:
         if written:
+            wh.remember("calculated_race_results", good, parts)
             store.merge_update(wh.spark, good, wh.path("calculated_race_results"), spec,
                                ["position", "points", "calculated_points"], now, parts)
         elif not wh.exists("calculated_race_results"):
