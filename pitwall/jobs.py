@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import tables as store
-from pitwall.plans import analytics, history, laps, presentation, quality, reports
+from pitwall.plans import analytics, entries, history, laps, presentation, quality, reports, versions
 from pitwall.plans import pipeline as pipe
 from pitwall.plans.ingest import DEFAULT_DATA_SOURCE
 from pitwall.plans.layout import APPLIED, Warehouse
@@ -246,6 +246,10 @@ laps_led = _on_feeds(laps.laps_led)
 leader_by_lap = _on_feeds(laps.leader_by_lap)
 pit_stop_duration_rank = _on_feeds(laps.pit_stop_duration_rank)
 pit_stop_summary_by_team = _on_feeds(laps.pit_stop_summary_by_team)
+stint_pace = _on_feeds(laps.stint_pace)
+race_entry_summary = _on_feeds(entries.race_entry_summary)
+feed_disagreements = _on_feeds(entries.feed_disagreements)
+standings_by_round = _on_feeds(entries.standings_by_round)
 approx_lap_time_quantiles = _on_feeds(laps.approx_lap_time_quantiles)
 approx_heavy_hitter_drivers = _on_feeds(laps.approx_heavy_hitter_drivers)
 approx_distinct_drivers_per_season = _on_feeds(laps.approx_distinct_drivers_per_season)
@@ -260,6 +264,11 @@ dedupe_results_batch = _on_feeds(quality.dedupe_results_batch)
 dimension_changes = _on_feeds(quality.dimension_changes)
 
 
+def dimension_history(spark, source_dir):
+    """Every version of each circuit, race, team and driver with its period of validity."""
+    return versions.write_history(feeds(spark, source_dir), run_folder(spark, "dimension-history"))
+
+
 # ---------------------------------------------------------------- alternative loads
 
 
