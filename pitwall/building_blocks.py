@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall import jobs
 from pitwall.functions import columns as C
 from pitwall.operators import tables as store
-from pitwall.operators.keys import keep_lowest
+from pitwall.operators.keys import classify_keys, keep_lowest, split_rejects
 from pitwall.plans import presentation, reports
 from pitwall.plans.asof import dedupe_per_delivery
-from pitwall.plans.ingest import DEFAULT_DATA_SOURCE, conform, load_time
+from pitwall.plans.ingest import DEFAULT_DATA_SOURCE, REASON, classify_fact_delivery, conform, load_time
 from pitwall.plans.layout import PRESENTATION, PROCESSED
 from pitwall.plans.quality import latest_file_date
 from pitwall.session import scratch_root
@@ -80,14 +81,14 @@ def upsert_all_columns(spark, source_dir):
 
 def upsert_selected_columns(spark, source_dir):
     """Each delivery's scored finishes merged updating only position and scores."""
-    wh = jobs.warehouse(spark, source_dir)
     feeds = jobs.feeds(spark, source_dir)
-    path, spec = jobs.run_folder(spark, "scored-merge"), wh.spec("calculated_race_results")
-    results = wh.read("results")
+    path, spec = jobs.run_folder(spark, "scored-merge"), PRESENTATION["calculated_race_results"]
     for file_date in feeds.file_dates("results"):
-        batch = presentation.scored_finishes(results.where(F.col("file_date") == file_date), wh.read("races"),
-                                             wh.read("drivers"), wh.read("constructors"))
-        batch = keep_lowest(batch, list(spec.keys), "position")
+        delivered, _ = split_rejects(classify_fact_delivery(feeds.delivery("results", file_date), FEEDS["results"]), REASON)
+        results, races, drivers, constructors = (
+            conform(rows, FEEDS[name], DEFAULT_DATA_SOURCE)
+            for name, rows in [("results", delivered), *((n, feeds.delivery(n, file_date)) for n in ("races", "drivers", "constructors"))])
+        batch, _ = split_rejects(classify_keys(presentation.scored_finishes(results, races, drivers, constructors), spec.keys, REASON), REASON)
         store.merge_update(spark, batch, path, spec, ["position", "points", "calculated_points"], load_time())
     return store.read_table(spark, path, spec)
 
@@ -158,12 +159,14 @@ def create_typed_table(spark, source_dir):
 
 
 def recreate_external_table(spark, source_dir):
-    """A feed table defined twice over the same files: the second definition replaces the
-    first and the files are untouched."""
-    from pitwall.plans.alternatives import register_raw_tables
-
-    register_raw_tables(spark, jobs.feeds(spark, source_dir), "raw", f"{scratch_root(spark)}/pitwall-raw.db")
-    return register_raw_tables(spark, jobs.feeds(spark, source_dir), "raw", f"{scratch_root(spark)}/pitwall-raw.db")
+    """Delivered circuits named as a table of two columns, then again with all of them: the second
+    definition replaces the first and the files are untouched."""
+    f = FEEDS["circuits"]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS raw_redefined LOCATION '{scratch_root(spark)}/pitwall-raw-redefined.db'")
+    for columns in (2, len(f.schema.fields)):
+        spark.sql("DROP TABLE IF EXISTS raw_redefined.circuits")
+        spark.catalog.createTable("raw_redefined.circuits", path=jobs.feeds(spark, source_dir).path(f), source="parquet", schema=T.StructType(f.schema.fields[:columns]))
+    return spark.table("raw_redefined.circuits")
 
 
 def temp_view(spark, source_dir):

@@ -143,6 +143,11 @@ def withdraw_delivery(spark, source_dir, file_date=None):
     return history.difference(wh, without)
 
 
+def standings_history(spark, source_dir):
+    """Both standings of every season as they stood after each delivery."""
+    return history.standings_history(warehouse(spark, source_dir))
+
+
 # ---------------------------------------------------------------- reporting tables
 
 race_results = _read("race_results")

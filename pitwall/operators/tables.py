@@ -286,6 +286,6 @@ def register(spark: SparkSession, database: str, name: str, path: str, spec: Tab
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.storage_schema.fields)
     part = f" PARTITIONED BY (`{spec.partition_col}`)" if spec.partition_col else ""
     spark.sql(f"CREATE TABLE {full} ({ddl}) USING parquet{part} LOCATION '{path}'")
-    if spec.partition_col:
+    if spec.partition_col and table_exists(spark, path):
         spark.sql(f"MSCK REPAIR TABLE {full}")
     return f"{database}.{name}"

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,3 +175,36 @@ def difference(before: Warehouse, after: Warehouse) -> DataFrame:
         parts.append(met.agg(total("_old"), total("_new"), more("_old", "_new"), more("_new", "_old")).select(F.lit(name), "*"))
     counts = run_together([lambda p=p: p.first() for p in parts])
     return before.spark.createDataFrame([tuple(r) for r in counts], DIFFERENCE_SCHEMA)
+
+
+def stored_states(wh: Warehouse, name: str) -> DataFrame:
+    """The rows of a keyed table as they stood after every applied delivery, with ``file_date``.
+
+    Nothing is computed again: each delivery set aside the rows that it replaced, so a row was
+    valid from the delivery that wrote its key until the next one that did."""
+    spec, known = wh.spec(name), held(wh)
+    dates = sorted(known)
+    made = next((d for d in reversed(dates) if name not in known[d]["tables_before"].split(",")), None)
+    if made is None:
+        return store.empty(wh.spark, spec.schema).withColumn("file_date", F.lit(""))
+    ended = wh.read(name).withColumns({"existed": F.lit(True), "until": F.lit(None).cast("string")})
+    for d in dates:
+        path = f"{known[d]['undo_path']}/{name}"
+        if store.path_exists(wh.spark, f"{path}/_SUCCESS"):
+            ended = ended.unionByName(wh.spark.read.parquet(path).withColumn("until", F.lit(d)))
+    by_key = Window.partitionBy(*spec.keys).orderBy(F.asc_nulls_last("until"))
+    since = F.coalesce(F.lag("until").over(by_key), F.lit(made))
+    every = F.filter(F.array(*map(F.lit, dates)), lambda d: (d >= F.col("since")) & (F.col("until").isNull() | (d < F.col("until"))))
+    return ended.withColumn("since", since).where("existed").select(*spec.columns, F.explode(every).alias("file_date"))
+
+
+def standings_history(wh: Warehouse) -> DataFrame:
+    """Both standings of every season as they stood after each delivery, with the rank after the one before."""
+    dates = sorted(held(wh))
+    before = F.get(F.array(*map(F.lit, dates)) if dates else F.array(F.lit("")), F.array_position(F.array(*map(F.lit, dates)), F.col("file_date")).cast("int") - 2)
+    drivers = stored_states(wh, "drivers_standings").select("file_date", F.lit("drivers").alias("standings"), "race_year", F.col("driver_name").alias("name"), "driver_nationality", "total_points", "wins", "rank")
+    teams = stored_states(wh, "constructors_standing").select("file_date", F.lit("constructors"), "race_year", "team", F.lit(None).cast("string"), "total_points", "wins", "rank")
+    rows = drivers.union(teams).where("race_year is not null")
+    by_row = Window.partitionBy("standings", "race_year", "name", "driver_nationality").orderBy("file_date")
+    followed = F.lag("file_date").over(by_row) == before
+    return rows.withColumn("previous_rank", F.when(followed, F.lag("rank").over(by_row)))

@@ -15,13 +15,14 @@ and otherwise shuffles both sides on the key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import position_score, truncate_to_int, wins
 from pitwall.operators import tables as store
 from pitwall.operators.keys import REJECTED, classify_keys, split_rejects
 from pitwall.operators.merge import upsert_rows
+from pitwall.operators.ranks import with_rank
 from pitwall.plans.ingest import REASON, label_counts, load_time, quarantine_rows
 from pitwall.plans.layout import Warehouse
 
@@ -69,14 +70,13 @@ def standings(race_results: DataFrame, entity_cols) -> DataFrame:
     """Points, wins and rank per season and entity.
 
     Rank is within the season by total points then wins, both descending; ties
-    share a rank and leave a gap.  The window holds one row per entity and season."""
+    share a rank and leave a gap."""
     entity_cols = list(entity_cols)
     totals = race_results.groupBy("race_year", *entity_cols).agg(
         F.sum("points").cast("double").alias("total_points"),
         wins("position").alias("wins"),
     )
-    w = Window.partitionBy("race_year").orderBy(F.desc("total_points"), F.desc("wins"))
-    return totals.withColumn("rank", F.rank().over(w).cast("int"))
+    return with_rank(totals, ["race_year"], ["total_points", "wins"])
 
 
 def driver_standings_rows(race_results: DataFrame) -> DataFrame:

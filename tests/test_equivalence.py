@@ -86,8 +86,7 @@ def test_live_stop_counts_equal_batch(spark, replayed, tmp_path):
     from pitwall.plans.asof import one_result_per_driver
 
     team = one_result_per_driver(results_as_ingested(src)).select("raceId", "driverId", "constructorId")
-    stops = src.table("pit_stops").where(F.col("driverId").isNotNull() & F.col("stop").isNotNull())
-    batch = (stops.select("raceId", "driverId", "stop").distinct().join(team, ["raceId", "driverId"])
+    batch = (facts_as_ingested(src, "pit_stops").join(team, ["raceId", "driverId"])
              .groupBy("raceId", "constructorId").agg(F.count(F.lit(1)).alias("stops")))
     same_rows(live, batch.select(*live.columns))
 

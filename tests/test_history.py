@@ -56,6 +56,14 @@ def test_new_changed_and_vanished_deliveries(spark, source, tmp_path):
     assert _contents(wh) == _contents(fresh)
     assert history.catch_up(now, wh) == [(d, "same", False) for d in DATES]
 
+    rows = history.standings_history(wh).collect()
+    last = {(r.race_year, r.name, r.driver_nationality, r.total_points, r.wins, r.rank) for r in rows if r.standings == "drivers" and r.file_date == DATES[3]}
+    assert last == {tuple(r) for r in wh.read("drivers_standings").collect()}
+    ann = {r.file_date: (r.total_points, r.rank, r.previous_rank) for r in rows if r.name == "Ann Ash" and r.race_year == 2021}
+    assert ann == {DATES[0]: (25.0, 1, None), DATES[1]: (43.0, 1, 1), DATES[2]: (43.0, 1, 1), DATES[3]: (40.0, 1, 1)}
+    untouched = [(r.file_date, r.previous_rank) for r in rows if r.name == "Red" and r.race_year == 2020]
+    assert sorted(untouched) == [(DATES[0], None), *((d, 1) for d in DATES[1:])]
+
     fewer = source(dates=[DATES[0], DATES[2]])
     assert history.catch_up(fewer, wh) == [(DATES[0], "same", False), (DATES[1], "vanished", False), (DATES[2], "same", True), (DATES[3], "vanished", False)]
     small = Warehouse(spark, str(tmp_path / "small"))
