@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import components
@@ -14,11 +15,14 @@ from pitwall.llm.shared import in_slices, joined_small, row_key, stored
 
 #: Characters of a shingle. Lines that differ in one character are alike (0.8) from 39 characters on.
 SHINGLE = 4
-#: Bands of a signature and the minima in each. Lines at a similarity of 0.8 share a band with a probability of 0.985.
-BANDS, ROWS = 8, 4
-#: 64-bit words of a sketch, which bounds the similarity of two lines from above.
-WORDS = 4
-SKETCH = [f"s{i}" for i in range(WORDS)]
+#: A line that is not blank has a character that is no white space.
+NOT_BLANK = r"\S"
+#: Minima in each band of a signature for up to a million different lines. Of different lines of natural
+#: text, about one pair in 80,000 shares a band; each further minimum divides that by RARER, so their
+#: number follows that of the lines, and each line meets about as many others in a large corpus as in a small one.
+ROWS, RARER = 7, 6
+#: Chance that lines at a similarity of 0.8 share no band; it sets the number of bands.
+MISSED = 0.02
 
 
 def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -40,24 +44,24 @@ def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return h[np.arange(count.sum()) + np.repeat(start - first, count)], first
 
 
-def bands(lines: list[str]) -> np.ndarray:
-    """BANDS keys for every line, each from ROWS minima of differently mixed shingle hashes."""
-    h, first = shingles(lines)
-    low, high = h.astype(np.uint32), (h >> np.uint64(32)).astype(np.uint32)
-    mixers = np.random.default_rng(7).integers(0, 2**31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
-    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(lines), axis=1)
-    for i, mixer in enumerate(mixers):
-        least = np.minimum.reduceat(low * mixer ^ high, first)
-        key = (keys[i // ROWS] + least + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        keys[i // ROWS] = key ^ key >> np.uint64(31)
-    return keys.T
+def shape(lines: int) -> tuple[int, int]:
+    """Bands of a signature and minima in each, for a number of different lines."""
+    rows = ROWS + max(0, math.ceil(math.log(max(lines, 1) / 1_000_000, RARER)))
+    return math.ceil(math.log(MISSED) / math.log(1 - 0.8**rows)), rows
 
 
-def sketches(lines: list[str]) -> np.ndarray:
-    """WORDS * 64 bits for every line; each shingle sets one. Every bit that differs between two lines is a shingle that only one has."""
+def bands(lines: list[str], count: int, rows: int) -> np.ndarray:
+    """``count`` keys for every line, each from ``rows`` minima of differently mixed shingle hashes."""
     h, first = shingles(lines)
-    bit, word = np.uint64(1) << (h >> np.uint64(58)), h >> np.uint64(40) & np.uint64(WORDS - 1)
-    return np.stack([np.bitwise_or.reduceat(np.where(word == i, bit, np.uint64(0)), first) for i in range(WORDS)])
+    low, high = h.astype(np.uint32), (h >> np.uint64(32)).astype(np.uint32)
+    mixers = np.random.default_rng(7).integers(0, 2**31, (count, rows), np.uint32) * np.uint32(2) + np.uint32(1)
+    mixed, keys = np.empty_like(low), np.repeat(np.arange(count, dtype=np.uint64)[:, None], len(lines), axis=1)
+    for band, i in np.ndindex(count, rows):
+        np.multiply(low, mixers[band, i], out=mixed)
+        np.bitwise_xor(mixed, high, out=mixed)
+        key = (keys[band] + np.minimum.reduceat(mixed, first) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        keys[band] = key ^ key >> np.uint64(31)
+    return keys.T
 
 
 def similarity(a: str, b: str) -> float:
@@ -70,35 +74,26 @@ def similarity(a: str, b: str) -> float:
 def lines_of(docs: DataFrame) -> DataFrame:
     """document, doc_id, number (from 0), line and its digest for every line that is not blank."""
     lines = docs.select(row_key("doc_id", "text").alias("document"), "doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.where(F.trim("line") != "").withColumn("digest", F.xxhash64("line"))
-
-
-def _banded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, "line", 120_000):
-        keys = bands(batch.column("line").to_pylist()).astype(np.uint64).view(np.int64)
-        digests = np.repeat(batch.column("digest").to_numpy(), BANDS)
-        yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(keys.ravel())], ["digest", "band"])
+    return lines.where(F.col("line").rlike(NOT_BLANK)).withColumn("digest", F.xxhash64("line"))
 
 
 def similar_lines(docs: DataFrame, least: float) -> DataFrame:
     """(digest, component) of different lines linked by a similarity of at least ``least``."""
-    lines = lines_of(docs).select("digest", "line")
-    # one row for each different line and band
-    banded = stored(lines.mapInArrow(_banded, "digest long, band long").distinct(), "line-bands")
-    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "shared-bands")
-    alike = stored(joined_small(banded, shared, ["band"]), "line-candidates")
-    candidates = stored(alike.select("digest").distinct(), "candidate-lines")
-    texts = stored(joined_small(lines, candidates, ["digest"]).dropDuplicates(["digest"]), "candidate-texts")
-
+    lines = stored(lines_of(docs).select("digest", "line").distinct(), "different-lines")
+    count, rows = shape(lines.count())
+
+    def banded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "line", 120_000):
+            keys = bands(batch.column("line").to_pylist(), count, rows).astype(np.uint64).view(np.int64)
+            digests = np.repeat(batch.column("digest").to_numpy(), count)
+            yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(keys.ravel())], ["digest", "band"])
+
+    alike = lines.mapInArrow(banded, "digest long, band long").withColumn("n", F.count("*").over(Window.partitionBy("band")))
+    alike = stored(alike.where("n > 1").drop("n"), "line-candidates")
+    texts = stored(joined_small(lines, stored(alike.select("digest").distinct(), "candidate-lines"), ["digest"]), "candidate-texts")
     return linked(alike, texts, least)
 
 
-def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, "line", 120_000):
-        words = sketches(batch.column("line").to_pylist()).view(np.int64)
-        yield pa.RecordBatch.from_arrays([batch.column("digest"), batch.column("size"), *map(pa.array, words)], ["digest", "size", *SKETCH])
-
-
 def linked(alike: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """(digest, component) of lines linked within the bands of ``alike`` (band, digest); ``texts`` has digest and line.
 
@@ -109,10 +104,6 @@ def linked(alike: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             alike = [similarity(a, b) >= least for a, b in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    size = F.greatest(F.length("line") - SHINGLE + 1, F.lit(1)).cast("long").alias("size")
-    bits = stored(texts.select("digest", "line", size).mapInArrow(_sketched, ", ".join(f"{x} long" for x in ["digest", "size", *SKETCH])), "line-sketches")
-    differing = sum((F.bit_count(F.col(f"x.{i}").bitwiseXOR(F.col(f"y.{i}"))) for i in SKETCH), F.lit(0))
-    possible = differing * (1 + least) <= (F.col("x.size") + F.col("y.size")) * (1 - least) + 1e-6
     groups = alike.select("digest", F.col("digest").alias("component"))
     waiting, found, leaders = alike, None, 1
     while True:
@@ -121,15 +112,15 @@ def linked(alike: DataFrame, texts: DataFrame, least: float) -> DataFrame:
         members = stored(members, "band-members")
         parts = members.groupBy("band", "component").agg(F.count("*").alias("n"))
         parts = parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("parts"))
-        apart = stored(members.join(parts.where("parts > 1").drop("parts"), "band").join(bits, "digest"), "lines-apart")
+        apart = stored(members.join(parts.where("parts > 1").drop("parts"), "band"), "lines-apart")
         if apart.isEmpty():
             return groups if found else groups.where("false")
         every = F.col("n") <= 8 * leaders
         slot = F.when(every, F.col("digest")).otherwise(F.pmod(F.xxhash64("digest"), F.lit(leaders))).alias("slot")
-        line = F.struct("digest", "component", "size", *SKETCH)
+        line = F.struct("digest", "component")
         leading = stored(apart.groupBy("band", slot).agg(F.min_by(line, "digest").alias("leader")).select("band", "leader.*"), "leading-lines")
         other = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
-        met = apart.where("component <> largest").alias("x").join(leading.alias("y"), other & possible)
+        met = apart.where("component <> largest").alias("x").join(leading.alias("y"), other)
         pairs = met.select(F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b")).distinct()
         pairs = pairs.join(texts.select(F.col("digest").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("digest").alias("b"), F.col("line").alias("y")), "b")
         links = stored(pairs.select("a", "b", "x", "y").mapInArrow(verified, "a long, b long"), "line-links")
@@ -150,8 +141,7 @@ def without_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     and text are one document and keep the same lines.
 
     Lines are candidates if a band of their MinHash signatures is equal. All candidates of a band are
-    compared, over all their shingles, unless other links join them already or sketches rule the
-    similarity out. Links are joined to components. Each different line is treated once, so a line in a third of all documents costs no more."""
+    compared, over all their shingles, unless other links join them already. Links are joined to components. Each different line is treated once, so a line in a third of all documents costs no more."""
     groups = similar_lines(docs, least)
     spots = joined_small(lines_of(docs).drop("line"), groups, ["digest"], "left").withColumn("line_group", F.coalesce("component", "digest"))
     place = F.struct("doc_id", "document", "number")
@@ -164,7 +154,7 @@ def without_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     kept = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("_removed", i)), "\n")
     return (
         joined_small(keyed, by_document, ["document"], "left").drop("document")
-        .withColumn("n_lines", F.coalesce(F.size(F.filter(lines, lambda x: F.trim(x) != "")), F.lit(0)))
+        .withColumn("n_lines", F.coalesce(F.size(F.filter(lines, lambda x: x.rlike(NOT_BLANK))), F.lit(0)))
         .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0)))
         .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept)).drop("_removed")
     )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from pitwall.llm.line_dedup import linked, without_repeated_lines
+import numpy as np
+
+from pitwall.llm.line_dedup import bands, linked, shape, similarity, without_repeated_lines
 
 
 def _shingles(line):
@@ -74,3 +76,24 @@ def test_chains_within_one_band(spark):
     texts = spark.createDataFrame([x[:2] for x in lines], "digest long, line string")
     got = {r.digest: r.component for r in linked(texts.selectExpr("1L as band", "digest"), texts, 0.8).collect()}
     assert got == {x: min(y for y, _, m in lines if m == n) for x, _, n in lines}
+
+
+def test_blank_lines_with_carriage_returns_stay(spark):
+    docs = [(i, f"first {i} paragraph of its own {i * 7919}\r\n\r\n\t\r\nsame closing words\r\n") for i in range(3)]
+    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got[0] == (docs[0][1], 2, 0)
+    assert got[2] == (docs[2][1].replace("same closing words\r\n", ""), 2, 1)
+
+
+def test_bands_follow_the_number_of_lines():
+    rng = np.random.default_rng(1)
+    base = ["".join(x) for x in rng.choice(list("abcdefghij klmnopqrstuvwxyz"), (400, 200))]
+    # six changed characters of 200 leave a similarity of about 0.8
+    near = ["".join("#" if i % 36 == 5 and i < 198 else c for i, c in enumerate(x)) for x in base]
+    assert abs(np.mean([similarity(a, b) for a, b in zip(base, near, strict=True)]) - 0.79) < 0.02
+    for lines in (1000, 100_000_000):
+        count, rows = shape(lines)
+        found = (bands(base, count, rows) == bands(near, count, rows)).any(axis=1)
+        assert found.mean() >= 0.95
+        assert not (bands(base, count, rows) == bands(base[1:] + base[:1], count, rows)).any()
+    assert shape(100_000_000)[1] > shape(1000)[1]
