@@ -23,6 +23,8 @@ NOT_BLANK = r"\S"
 ROWS, RARER = 7, 6
 #: Chance that lines at a similarity of 0.8 share no band; it sets the number of bands.
 MISSED = 0.02
+#: Pairs of lines compared at a time; their number must fit in 12 bits.
+PAIRS = 4_000
 
 
 def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,16 +66,31 @@ def bands(lines: list[str], count: int, rows: int) -> np.ndarray:
     return keys.T
 
 
-def similarity(a: str, b: str) -> float:
-    """Jaccard similarity of the sets of shingles of two lines."""
-    x, y = ({line[i : i + SHINGLE] for i in range(max(len(line) - SHINGLE + 1, 1))} for line in (a, b))
-    common = len(x & y)
-    return common / (len(x) + len(y) - common)
+def similarities(a: list[str], b: list[str]) -> np.ndarray:
+    """Jaccard similarity of the sets of shingles of each line of ``a`` and the same of ``b``."""
+
+    def sets(lines: list[str]) -> np.ndarray:
+        h, first = shingles(lines)
+        pair = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(first, append=len(h)))
+        return _once(h >> np.uint64(12) | pair << np.uint64(52))
+
+    if not a:
+        return np.zeros(0)
+    x, y = sets(a), sets(b)
+    sizes = [np.bincount((keys >> np.uint64(52)).astype(np.int64), minlength=len(a)) for keys in (x, y, _once(np.concatenate([x, y])))]
+    return (sizes[0] + sizes[1] - sizes[2]) / sizes[2]
+
+
+def _once(keys: np.ndarray) -> np.ndarray:
+    keys.sort()
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
     """document, doc_id, number (from 0), line and its digest for every line that is not blank."""
-    lines = docs.select(row_key("doc_id", "text").alias("document"), "doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    # the key is taken before the lines are, or it would be computed for each of them
+    keyed = docs.select(row_key("doc_id", "text").alias("document"), "doc_id", "text")
+    lines = keyed.select("document", "doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     return lines.where(F.col("line").rlike(NOT_BLANK)).withColumn("digest", F.xxhash64("line"))
 
 
@@ -100,9 +117,11 @@ def linked(alike: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     In the end, any two lines of a band are in one component or were compared."""
 
     def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = [similarity(a, b) >= least for a, b in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+        for whole in batches:
+            for start in range(0, whole.num_rows, PAIRS):
+                for batch in in_slices([whole.slice(start, PAIRS)], "x", 500_000):
+                    alike = similarities(batch.column("x").to_pylist(), batch.column("y").to_pylist()) >= least
+                    yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     groups = alike.select("digest", F.col("digest").alias("component"))
     waiting, found, leaders = alike, None, 1
@@ -115,7 +134,7 @@ def linked(alike: DataFrame, texts: DataFrame, least: float) -> DataFrame:
         apart = stored(members.join(parts.where("parts > 1").drop("parts"), "band"), "lines-apart")
         if apart.isEmpty():
             return groups if found else groups.where("false")
-        every = F.col("n") <= 8 * leaders
+        every = F.col("n") <= max(2, leaders)
         slot = F.when(every, F.col("digest")).otherwise(F.pmod(F.xxhash64("digest"), F.lit(leaders))).alias("slot")
         line = F.struct("digest", "component")
         leading = stored(apart.groupBy("band", slot).agg(F.min_by(line, "digest").alias("leader")).select("band", "leader.*"), "leading-lines")

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from pitwall.llm.line_dedup import bands, linked, shape, similarity, without_repeated_lines
+from pitwall.llm.line_dedup import bands, linked, shape, similarities, without_repeated_lines
 
 
 def _shingles(line):
@@ -90,10 +90,18 @@ def test_bands_follow_the_number_of_lines():
     base = ["".join(x) for x in rng.choice(list("abcdefghij klmnopqrstuvwxyz"), (400, 200))]
     # six changed characters of 200 leave a similarity of about 0.8
     near = ["".join("#" if i % 36 == 5 and i < 198 else c for i, c in enumerate(x)) for x in base]
-    assert abs(np.mean([similarity(a, b) for a, b in zip(base, near, strict=True)]) - 0.79) < 0.02
+    assert abs(similarities(base, near).mean() - 0.79) < 0.02
     for lines in (1000, 100_000_000):
         count, rows = shape(lines)
         found = (bands(base, count, rows) == bands(near, count, rows)).any(axis=1)
         assert found.mean() >= 0.95
         assert not (bands(base, count, rows) == bands(base[1:] + base[:1], count, rows)).any()
     assert shape(100_000_000)[1] > shape(1000)[1]
+
+
+def test_similarities_against_sets():
+    rng = random.Random(3)
+    lines = ["".join(rng.choices("abcdé ", k=rng.choice([0, 1, 3, 4, 30, 900]))) for _ in range(60)]
+    x, y = [a for a in lines for _ in lines], [b for _ in lines for b in lines]
+    expected = [len(_shingles(a) & _shingles(b)) / len(_shingles(a) | _shingles(b)) for a, b in zip(x, y, strict=True)]
+    assert np.allclose(similarities(x, y), expected)
