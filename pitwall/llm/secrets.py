@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ PATTERNS = [
 ]
 #: Strings that may be secrets without any mark.
 UNMARKED = r"[A-Za-z0-9+/_=-]{16,}"
+#: Words, however unusual: of random strings with digits among their characters, one in 200 has no digit at 16 characters.
+WORD = r"^[A-Za-z]?[a-z]+$"
 #: The characters of the models; all others count as one more.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
 _UPPER, _LOWER, _DIGITS = ALPHABET[:26], ALPHABET[26:52], ALPHABET[52:62]
@@ -88,11 +91,12 @@ def _pairs(values: list[str]) -> np.ndarray:
     return code[:, :-1] * (len(ALPHABET) + 1) + code[:, 1:]
 
 
-def fit(others: DataFrame) -> tuple[list[list[float]], list[float]]:
+@cache
+def fit() -> tuple[list[list[float]], list[float]]:
     """For every set of RANDOM the log-likelihood ratio of each pair of characters, and the least sum for each length.
 
-    All classes are first-order Markov models with add-half smoothing. Random strings are drawn; identifiers are made
-    up from WORDS, and the column ``value`` of ``others`` adds to them. The thresholds let the share FALSE of held-out identifiers pass."""
+    All classes are first-order Markov models with add-half smoothing, fitted to labelled samples: random strings are
+    drawn, identifiers are made up from WORDS. Nothing is learned from the texts, which may be full of secrets. The thresholds let the share FALSE of held-out identifiers pass."""
     rng, n = random.Random(1), len(ALPHABET) + 1
 
     def logs(counts: np.ndarray) -> np.ndarray:
@@ -100,9 +104,6 @@ def fit(others: DataFrame) -> tuple[list[list[float]], list[float]]:
         return np.log(counts / counts.sum(axis=1, keepdims=True)).ravel()
 
     counts = np.bincount(_pairs(_identifiers(rng, WORDS[::2], 8000)).ravel(), minlength=n * n).astype(float)
-    steps = others.where("length(value) > 1").select(F.explode(_steps(F.col("value"))).alias("step"))
-    for row in steps.groupBy("step").count().collect():
-        counts[row["step"]] += row["count"]
     tables = np.stack([logs(np.bincount(_pairs(["".join(rng.choices(x, k=LONGEST)) for _ in range(3000)]).ravel(), minlength=n * n)) for x in RANDOM]) - logs(counts)
     held_out = [x[i : i + LONGEST] for x in _identifiers(rng, WORDS[1::2], 8000) for i in [rng.randrange(max(len(x) - LONGEST, 0) + 1)]]
     sums = tables[:, _pairs(held_out)].cumsum(axis=2).max(axis=0)
@@ -123,12 +124,11 @@ def find(docs: DataFrame) -> DataFrame:
     Both are lists of start, kind, end and value, in order of start and then kind; positions
     are characters of the text, the end excluded. Marked ones follow PATTERNS (kinds 0 to 2).
     Unmarked ones (kind 3) are other strings that a Markov model of random strings explains
-    better than one of identifiers, which also learns from the texts. NULL and
+    better than one of identifiers. NULL and
     empty texts hold none; repeated rows stay."""
     text = F.coalesce("text", F.lit(""))
     marked = F.array_sort(F.concat(*(_matches(text, i, *rest) for i, (_, *rest) in enumerate(PATTERNS))))
     others = _matches(text, len(PATTERNS), UNMARKED, 0, 0)
     apart = lambda x: ~F.exists("marked", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
     found = stored(docs.select("doc_id", marked.alias("marked"), others.alias("others")).withColumn("others", F.filter("others", apart)), "secret-candidates")
-    model = fit(found.select(F.explode("others.value").alias("value")))
-    return found.select("doc_id", "marked", F.filter("others", lambda x: is_random(x["value"], model)).alias("unmarked"))
+    return found.select("doc_id", "marked", F.filter("others", lambda x: ~x["value"].rlike(WORD) & is_random(x["value"], fit())).alias("unmarked"))
