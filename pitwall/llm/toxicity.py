@@ -29,6 +29,14 @@ LIKELY = 0.2
 #: Chains with and without offending words that the weights are fitted on at most, and steps.
 CHAINS, STEPS = 2000, 50
 WORD = re.compile(r"[^\W\d_]+")
+#: Log odds of a toxic text while nothing tells toxic texts from clean ones.
+CLEAN = -3.0
+
+
+def lowered(text: str) -> str:
+    """Lower case with every character in its place: the few that would become two stay as they are."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(x if len(x) == 1 else c for c in text for x in [c.lower()])
 
 
 def _chains(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +95,7 @@ class Tagger:
     def numbers(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The number of every word (0: not known) and the words of each text."""
         known = self.words.get
-        found = [[known(w) or known(w[:BEGINNING] + "-", 0) for w in WORD.findall((x or "").lower())] for x in texts]
+        found = [[known(w) or known(w[:BEGINNING] + "-", 0) for w in WORD.findall(lowered(x or ""))] for x in texts]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((n for x in found for n in x), np.int32, sizes.sum()), sizes
 
@@ -125,11 +133,11 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> Tagger:
 
     Their tokens are labelled first: a word of a toxic document is toxic if it, or its
     beginning, is in a much larger share of toxic documents than of clean ones; every other
-    token is clean. ``weight`` says how many labelled documents a sampled one stands for."""
+    token is clean. Without documents of both classes, every text scores as clean. ``weight`` says how many labelled documents a sampled one stands for."""
     # near copies of a document count once, or their rare words would look telling
     seen, n, met = {0: Counter(), 1: Counter()}, {0: 1, 1: 1}, set()
     for text, label in zip(texts, toxic.tolist(), strict=True):
-        words = {w for x in WORD.findall((text or "").lower()) for w in (x, x[:BEGINNING] + "-")}
+        words = {w for x in WORD.findall(lowered(text or "")) for w in (x, x[:BEGINNING] + "-")}
         near = (label, *sorted(zlib.crc32(w.encode()) for w in words)[:2])
         if near not in met:
             met.add(near)
@@ -138,7 +146,7 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> Tagger:
     odds = lambda w: np.log((seen[1][w] + 0.5) / n[1]) - np.log((seen[0][w] + 0.5) / n[0])
     offending = sorted(w for w, count in seen[1].items() if count >= max(3, SEEN * n[1]) and odds(w) >= ODDS)
     v = len(offending) + 1
-    tagger = Tagger({w: i + 1 for i, w in enumerate(offending)}, np.full(v, -3.0), np.zeros(v), np.zeros((2, 2)), np.zeros(3))
+    tagger = Tagger({w: i + 1 for i, w in enumerate(offending)}, np.full(v, -3.0), np.zeros(v), np.zeros((2, 2)), np.array([CLEAN, 0, 0]))
     words, sizes = tagger.numbers(texts)
     x, filled = _chains(words, sizes)
     wrong = (x > 0) & np.repeat(toxic, -(-sizes // CHAIN)).astype(bool)[:, None]
@@ -158,7 +166,8 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> Tagger:
         for w, slope, total in zip((tagger.own, tagger.near, tagger.change), slopes, square, strict=True):
             total += slope**2
             w += 0.5 * slope / np.sqrt(total + 1e-8)
-    tagger.score = _logistic(features(*tagger.tag(texts)), toxic, weight)
+    if len(set(toxic.tolist())) == 2:
+        tagger.score = _logistic(features(*tagger.tag(texts)), toxic, weight)
     return tagger
 
 
@@ -179,7 +188,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Tagger:
 def score(docs: DataFrame, tagger: Tagger, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` with ``score`` (0 to 1) and ``spans``, the words toxic with a chance of at least ``least``.
 
-    Spans are start and end in characters of the lower-case text. NULL and empty texts have no
+    Spans are start and end in characters of the text. NULL and empty texts have no
     spans and the score of a text without any toxic word. Columns of these names are replaced."""
     docs = docs.drop("score", "spans")
     model = docs.sparkSession.sparkContext.broadcast(tagger)
@@ -194,7 +203,7 @@ def score(docs: DataFrame, tagger: Tagger, least: float = 0.5) -> DataFrame:
             spans, end = [], np.cumsum(sizes)
             for text, first, last in zip(texts, end - sizes, end, strict=True):
                 toxic = chances[first:last] >= least
-                spans.append([{"start": m.start(), "end": m.end()} for m, x in zip(WORD.finditer(text.lower()), toxic, strict=True) if x] if toxic.any() else [])
+                spans.append([{"start": m.start(), "end": m.end()} for m, x in zip(WORD.finditer(lowered(text)), toxic, strict=True) if x] if toxic.any() else [])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores), pa.array(spans, arrow)], [*batch.schema.names, "score", "spans"])
 
     return docs.mapInArrow(tagged, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType()), T.StructField("spans", T.ArrayType(span))]))
