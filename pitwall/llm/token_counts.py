@@ -47,8 +47,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
             counts = [len(x) for x in encoder(tokenizer)(batch.column("content").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
-    misses = docs.select(digest.alias("digest"), content.alias("content")).join(known, "digest", "left_anti")
-    misses.dropDuplicates(["digest"]).mapInArrow(encode, known.schema).write.mode("append").parquet(path)
-    counts = _stored_counts(docs, path).select(F.col("digest").alias("_digest"), F.col("n_tokens").alias("_n_tokens"))
+    # copies are dropped within each task first, so a text that many documents share moves once per task
+    different = docs.select(digest.alias("digest"), content.alias("content")).dropDuplicates(["digest"])
+    different.join(known, "digest", "left_anti").mapInArrow(encode, known.schema).write.mode("append").parquet(path)
+    counts = _stored_counts(docs, path).dropDuplicates(["digest"]).select(F.col("digest").alias("_digest"), F.col("n_tokens").alias("_n_tokens"))
     counted = docs.withColumn("n_bytes", F.octet_length(content).cast("long")).withColumn("_digest", digest)
     return counted.join(counts, "_digest").withColumn("n_tokens", F.col("_n_tokens")).drop("_digest", "_n_tokens")
