@@ -146,7 +146,7 @@ def linked(alike: DataFrame, texts: DataFrame, least: float) -> DataFrame:
         found = found.union(links) if found else links
         groups = stored(components(found).withColumnRenamed("node", "digest"), "line-components")
         waiting = apart.where(~every).select("band", "digest")
-        leaders *= 8
+        leaders *= 32
 
 
 def without_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
