@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +25,14 @@ NOT_BLANK = r"\S"
 ROWS, RARER = 7, 6
 #: Chance that lines at a similarity of 0.8 share no band; it sets the number of bands.
 MISSED = 0.02
-#: Pairs of lines compared at a time; their number must fit in 12 bits.
-PAIRS = 4_000
+#: Lines and characters of a band that are compared as one block; their number must fit in 15 bits.
+BLOCK, CHARACTERS = 1_000, 2_000_000
+#: Characters that a task takes up at a time, and pairs of lines.
+SLICE, PAIRS = 500_000, 2_000
+#: Cells that shingles are counted in to rule out pairs, a power of two.
+CELLS = 256
+#: One band in so many is compared ahead of the others.
+FIRST = 6
 
 
 def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,19 +74,71 @@ def bands(lines: list[str], count: int, rows: int) -> np.ndarray:
     return keys.T
 
 
-def similarities(a: list[str], b: list[str]) -> np.ndarray:
-    """Jaccard similarity of the sets of shingles of each line of ``a`` and the same of ``b``."""
+class Sets:
+    """The sets of shingles of some lines, compared in pairs of line numbers."""
 
-    def sets(lines: list[str]) -> np.ndarray:
+    def __init__(self, lines: list[str]) -> None:
         h, first = shingles(lines)
-        pair = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(first, append=len(h)))
-        return _once(h >> np.uint64(12) | pair << np.uint64(52))
+        line = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(first, append=len(h)))
+        self.keys = _once(h >> np.uint64(16) | line << np.uint64(48))
+        line = (self.keys >> np.uint64(48)).astype(np.int64)
+        self.size = np.bincount(line, minlength=len(lines))
+        self.first = np.cumsum(self.size) - self.size
+        cell = line * CELLS + (self.keys & np.uint64(CELLS - 1)).astype(np.int64)
+        self.cells = np.bincount(cell, minlength=len(lines) * CELLS).astype(np.int32).reshape(-1, CELLS)
+
+    def similarities(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Jaccard similarity of each line of ``a`` and the same of ``b``."""
+        size = self.size[a]
+        pair = np.repeat(np.arange(len(a)), size)
+        place = np.arange(len(pair)) + np.repeat(self.first[a] - np.cumsum(size) + size, size)
+        wanted = self.keys[place] & np.uint64((1 << 48) - 1) | b[pair].astype(np.uint64) << np.uint64(48)
+        found = self.keys[np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)] == wanted
+        both = np.bincount(pair, found, len(a))
+        return both / (size + self.size[b] - both)
+
+    def alike(self, a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+        """Whether pairs reach a similarity of ``least``.
+
+        Two sets share at most the sum of the smaller counts of each cell, which rules out most pairs."""
+        most = np.concatenate([np.minimum(self.cells[a[i : i + PAIRS]], self.cells[b[i : i + PAIRS]]).sum(axis=1) for i in range(0, len(a), PAIRS)] or [np.zeros(0)])
+        out = most >= least * (self.size[a] + self.size[b] - most)
+        out[out] = self.similarities(a[out], b[out]) >= least
+        return out
+
+
+def links_within(lines: list[str], unit: np.ndarray, component: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of line numbers that join all lines of a unit that are alike; lines of a unit stand together.
+
+    Lines of one component are joined already. One line after the other is compared with all lines of its unit that it is not
+    yet joined to, until every line has been, but for those of the largest component, which have then met all others."""
+    sets, n = Sets(lines), len(lines)
+    starts = np.concatenate([[True], unit[1:] != unit[:-1]])
+    unit = np.cumsum(starts) - 1
+    label = np.unique(unit * n + np.unique(component, return_inverse=True)[1], return_inverse=True)[1]
+    rows, done, found = np.arange(n), np.zeros(n, bool), [(np.zeros(0, np.int64),) * 2]
+    while len(rows):
+        starts = np.flatnonzero(np.concatenate([[True], unit[rows[1:]] != unit[rows[:-1]]]))
+        size = np.diff(starts, append=len(rows))
+        largest = np.maximum.reduceat(np.bincount(label)[label[rows]] * n + rows, starts) % n
+        waiting = ~done[rows] & (label[rows] != np.repeat(label[largest], size))
+        leader = np.repeat(np.minimum.reduceat(np.where(waiting, rows, n), starts), size)
+        rows, leader = rows[leader < n], leader[leader < n]
+        met = ~done[rows] & (label[rows] != label[leader])
+        a, b = leader[met], rows[met]
+        alike = sets.alike(a, b, least)
+        a, b = a[alike], b[alike]
+        found.append((a, b))
+        done[leader] = True
+        new = np.arange(n)
+        new[label[b]] = label[a]
+        label = new[label]
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
-    if not a:
-        return np.zeros(0)
-    x, y = sets(a), sets(b)
-    sizes = [np.bincount((keys >> np.uint64(52)).astype(np.int64), minlength=len(a)) for keys in (x, y, _once(np.concatenate([x, y])))]
-    return (sizes[0] + sizes[1] - sizes[2]) / sizes[2]
+
+def similarities(a: list[str], b: list[str]) -> np.ndarray:
+    """Jaccard similarity of the sets of shingles of each line of ``a`` and the same of ``b``."""
+    return Sets([*a, *b]).similarities(np.arange(len(a)), np.arange(len(a), 2 * len(a))) if a else np.zeros(0)
 
 
 def _once(keys: np.ndarray) -> np.ndarray:
@@ -111,42 +171,79 @@ def similar_lines(docs: DataFrame, least: float) -> DataFrame:
     return linked(alike, texts, least)
 
 
+def _whole_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by unit, cut between units into tables of about SLICE characters, or a single larger unit."""
+    rest = None
+    for batch in chain(batches, [None]):
+        rows = pa.Table.from_batches([*(rest.to_batches() if rest else []), *([batch] if batch else [])]) if rest or batch else None
+        if not rows:
+            continue
+        unit = rows["unit"].to_numpy()
+        ends = np.flatnonzero(np.append(unit[1:] != unit[:-1], batch is None)) + 1
+        size = np.concatenate([[0], np.cumsum(pc.binary_length(rows["line"]).to_numpy().astype(np.int64) + 200)])
+        start = 0
+        while len(ends) and start < ends[-1]:
+            end = ends[max(np.searchsorted(size[ends], size[start] + SLICE, "right") - 1, np.searchsorted(ends, start, "right"))]
+            yield rows.slice(start, end - start)
+            start = end
+        rest = rows.slice(start)
+
+
+def _compared(units: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all lines alike within each unit of ``units`` (unit, digest, component)."""
+
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_units(batches):
+            digest = rows["digest"].to_numpy()
+            a, b = links_within(rows["line"].to_pylist(), rows["unit"].to_numpy(), rows["component"].to_numpy(), least)
+            yield pa.RecordBatch.from_arrays([pa.array(digest[a]), pa.array(digest[b])], ["a", "b"])
+
+    rows = units.select("unit", "digest", "component").join(texts, "digest").repartition("unit").sortWithinPartitions("unit")
+    return stored(rows.mapInArrow(compared, "a long, b long"), "line-links")
+
+
+def _apart(alike: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of ``alike`` in bands whose lines are not all in one component.
+
+    Added are the band's largest component, the number of blocks that its lines are dealt over, and the
+    number of parts that those outside the largest component are dealt over."""
+    members = joined_small(alike, lines, ["digest"])
+    sums = members.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    largest = F.max_by(F.struct("component", "n", "size"), F.struct("n", "component")).alias("largest")
+    sums = sums.groupBy("band").agg(largest, F.sum("n").alias("n"), F.sum("size").alias("size"), F.count("*").alias("different")).where("different > 1")
+    needed = lambda n, size: F.greatest(F.ceil(n / BLOCK), F.ceil(size / CHARACTERS), F.lit(1)).cast("int")
+    outside = needed(F.col("n") - F.col("largest.n"), F.col("size") - F.col("largest.size"))
+    sums = sums.select("band", F.col("largest.component").alias("largest"), needed(F.col("n"), F.col("size")).alias("blocks"), outside.alias("parts"))
+    return members.drop("size").join(sums, "band")
+
+
 def linked(alike: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """(digest, component) of lines linked within the bands of ``alike`` (band, digest); ``texts`` has digest and line.
 
-    In the end, any two lines of a band are in one component or were compared."""
-
-    def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, PAIRS):
-                for batch in in_slices([whole.slice(start, PAIRS)], "x", 500_000):
-                    alike = similarities(batch.column("x").to_pylist(), batch.column("y").to_pylist()) >= least
-                    yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    groups = alike.select("digest", F.col("digest").alias("component"))
-    waiting, found, leaders = alike, None, 1
-    while True:
-        # lines outside the largest component of their band are compared with more and more lines of other components, in the end with all
-        members = waiting.join(groups, "digest", "left").withColumn("component", F.coalesce("component", "digest")) if found else waiting.withColumn("component", F.col("digest"))
-        members = stored(members, "band-members")
-        parts = members.groupBy("band", "component").agg(F.count("*").alias("n"))
-        parts = parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("parts"))
-        apart = stored(members.join(parts.where("parts > 1").drop("parts"), "band"), "lines-apart")
-        if apart.isEmpty():
-            return groups if found else groups.where("false")
-        every = F.col("n") <= max(2, leaders)
-        slot = F.when(every, F.col("digest")).otherwise(F.pmod(F.xxhash64("digest"), F.lit(leaders))).alias("slot")
-        line = F.struct("digest", "component")
-        leading = stored(apart.groupBy("band", slot).agg(F.min_by(line, "digest").alias("leader")).select("band", "leader.*"), "leading-lines")
-        other = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
-        met = apart.where("component <> largest").alias("x").join(leading.alias("y"), other)
-        pairs = met.select(F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b")).distinct()
-        pairs = pairs.join(texts.select(F.col("digest").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("digest").alias("b"), F.col("line").alias("y")), "b")
-        links = stored(pairs.select("a", "b", "x", "y").mapInArrow(verified, "a long, b long"), "line-links")
-        found = found.union(links) if found else links
-        groups = stored(components(found).withColumnRenamed("node", "digest"), "line-components")
-        waiting = apart.where(~every).select("band", "digest")
-        leaders *= 32
+    In the end, any two lines of a band are in one component or were compared. Some of the bands come first, as they join most
+    lines; the others need only lines that are still apart. A band of many lines is compared in blocks, and then
+    the lines outside its largest component with every block."""
+    at = lambda of: F.pmod(F.xxhash64("digest"), F.col(of)).cast("int")
+    unit = F.xxhash64("band", "block", "part").alias("unit")
+    own = texts.select("digest", F.col("digest").alias("component"), F.length("line").alias("size"))
+    lines, links = stored(own, "line-components"), None
+    for step in ("some bands", "all bands", "across blocks"):
+        apart = _apart(alike.where(F.pmod("band", F.lit(FIRST)) == 0) if step == "some bands" else alike, lines)
+        if step == "across blocks":
+            apart = stored(apart.where("blocks > 1"), "lines-apart")
+            members = apart.withColumn("block", at("blocks")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            outside = apart.where("component <> largest").withColumn("part", at("parts")).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            apart = members.unionByName(outside)
+        else:
+            apart = apart.withColumn("block", at("blocks")).withColumn("part", F.lit(0))
+        new = _compared(apart.select(unit, "digest", "component"), texts, least)
+        if new.isEmpty():
+            continue
+        links = links.union(new) if links else new
+        groups = stored(components(links).withColumnRenamed("node", "digest"), "line-groups")
+        joined = joined_small(own.drop("component"), groups, ["digest"], "left")
+        lines = stored(joined.select("digest", F.coalesce("component", "digest").alias("component"), "size"), "line-components")
+    return groups if links else lines.select("digest", "component").where("false")
 
 
 def without_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
