@@ -19,17 +19,19 @@ COUNTRY = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[
 PHONES = [
     r"\+[0-9]{1,3}[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}[ -]?[0-9]{4}(?![0-9])",
     # other groupings after a country code: 8 to 13 digits in all
-    r"\+[1-9](?:[ .()/-]{0,2}[0-9]){7,12}(?![0-9])",
+    r"\+[1-9](?:[ .()/-]{0,2}[0-9]){7,12}(?<=[0-9]{2})(?![0-9]|[./-][0-9])",
     # an area code in brackets
     r"(?<![0-9A-Za-z])\((?:0[1-9][0-9]{0,3}|[2-9][0-9]{2})\)[ -]?[0-9]{2,4}(?:[ -]?[0-9]{2,4}){1,2}(?![0-9])",
     # a zero before the area code: 9 to 12 digits in all, not a date and a time
-    r"(?<![0-9A-Za-z_.+/-])(?![0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4})0[1-9](?:[ /-]?[0-9]){7,10}(?![0-9A-Za-z_]|[ ./-][0-9])",
-    r"(?<![0-9A-Za-z_.+/-])[2-9][0-9]{2}[-. ][0-9]{3}[-. ][0-9]{4}(?![0-9A-Za-z_]|[ ./-][0-9])",
+    r"(?<![0-9A-Za-z_.+/-])(?![0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4})0[1-9](?:[ /-]?[0-9]){7,10}(?<=[0-9]{2})(?![0-9A-Za-z_]|[./-][0-9])",
+    r"(?<![0-9A-Za-z_.+/-])[2-9][0-9]{2}[-. ][0-9]{3}[-. ][0-9]{4}(?![0-9A-Za-z_]|[./-][0-9])",
 ]
 DATES = [
     r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])",
     *(rf"(?<![0-9./-])(?:[0-9]{{4}}{x}[0-9]{{1,2}}{x}[0-9]{{1,2}}|[0-9]{{1,2}}{x}[0-9]{{1,2}}{x}[0-9]{{4}})(?![0-9]|[./-][0-9])" for x in (r"\.", "/", "-")),
 ]
+#: Cards as they are printed: without gaps, or in groups with the same mark between them.
+CARD = r"(?<![0-9.])(?:[0-9]{13,19}|[0-9]{4}(?P<gap>[ -])(?:[0-9]{4}(?P=gap)[0-9]{4}(?P=gap)[0-9]{4}(?:(?P=gap)[0-9]{1,3})?|[0-9]{6}(?P=gap)[0-9]{4,5}))(?![0-9])"
 
 
 def permuted(x: int, size: int, key: bytes, kind: str) -> int:
@@ -123,27 +125,56 @@ def _mail(text: str, key: bytes) -> str:
 
 
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "mail": (r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
-    "phone": ("|".join(PHONES), _phone),
-    "card": (r"(?<![0-9.])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])", _card),
+    "mail": (r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
     "date": ("|".join(DATES), _date),
+    "card": (CARD, _card),
+    "phone": ("|".join(PHONES), _phone),
     "address": (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", _address),
 }
-FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
+#: What is searched for, one after the other: all kinds, then, in what is left, cards in any other grouping that no other digits
+#: adjoin. Tables of numbers would otherwise hold a valid card nearly everywhere.
+SEARCHES = [
+    re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items())),
+    re.compile(r"(?P<card>(?<![0-9.])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}(?![ -]?[0-9]))"),
+]
 #: A text without any of these holds none of the above.
 HINT = re.compile(r"@|[0-9][^0-9]?[0-9]")
+DIGITS, TOKEN = re.compile("[0-9]+"), re.compile("[0-9]+|.", re.DOTALL)
+
+
+def _found(text: str, key: bytes, search: re.Pattern, start: int, stop: int) -> Iterator[tuple[str, int, int, str]]:
+    """Kind, start, end and pseudonym of all that is valid between two places.
+
+    Of digits that are no valid card, fewer are tried, group by group; after a failure, the search goes on one group of digits later."""
+    while m := search.search(text, start, stop):
+        kind = next(x for x in KINDS if m.groupdict().get(x) is not None)
+        ends = [m.end()]
+        if kind == "card":
+            ends = [x.end() for x in DIGITS.finditer(text, m.start(), m.end())][::-1]
+        for end in ends:
+            whole = m if end == m.end() else search.fullmatch(text, m.start(), end)
+            new = KINDS[kind][1](whole[0], key) if whole and whole.groupdict().get(kind) is not None else None
+            if new is not None:
+                yield kind, m.start(), end, new
+                start = end
+                break
+        else:
+            start = TOKEN.match(text, m.start()).end()
 
 
 def pseudonymised(text: str, key: bytes) -> tuple[str, list[dict]]:
     """The text with pseudonyms, and the kind, start and end (in characters of the given text) of what they replace."""
-    out, at, spans = [], 0, []
-    for m in FOUND.finditer(text) if HINT.search(text) else ():
-        new = KINDS[m.lastgroup][1](m[0], key)
-        if new is not None:
-            out += [text[at : m.start()], new]
-            at = m.end()
-            spans.append({"kind": m.lastgroup, "start": m.start(), "end": m.end()})
-    return "".join([*out, text[at:]]), spans
+    if not HINT.search(text):
+        return text, []
+    found: list[tuple[str, int, int, str]] = []
+    for search in SEARCHES:
+        gaps = zip([0, *(x[2] for x in found)], [*(x[1] for x in found), len(text)], strict=True)
+        found = sorted([*found, *(x for start, stop in gaps for x in _found(text, key, search, start, stop))], key=lambda x: x[1])
+    out, at = [], 0
+    for _, start, end, new in found:
+        out += [text[at:start], new]
+        at = end
+    return "".join([*out, text[at:]]), [{"kind": kind, "start": start, "end": end} for kind, start, end, _ in found]
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
@@ -152,7 +183,7 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     Mail addresses, phone numbers (with a country or an area code), payment cards with a right check
     digit, calendar dates in digits with a year of four (year, month or day first) and IPv4 addresses are permuted within their format by ``key``. Equal values so get equal
     pseudonyms in every document and different ones never the same, and who has the key can
-    reverse them. Numbers that fail validation stay. NULL texts stay NULL with nothing
+    reverse them. Numbers that fail validation stay. The name in a mail address has at most 64 characters. NULL texts stay NULL with nothing
     replaced; a column named ``replaced`` is overwritten."""
     docs = docs.drop("replaced")
     spans = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from pitwall.llm.pseudonyms import luhn_sum, permuted, pseudonymise, pseudonymised
 
@@ -46,3 +47,28 @@ def test_phone_numbers_and_dates_of_other_formats():
     assert [x["kind"] for x in pseudonymised("01/02/2003 10:30", KEY)[1]] == ["date"]
     days = [f"{a:02}/{b:02}/1980" for a in range(1, 32) for b in range(1, 32) if min(a, b) <= 12 and max(a, b) <= 28]
     assert len({pseudonymised(x, KEY)[0] for x in days}) == len(days)
+
+
+def test_every_kind_beside_every_other():
+    values = {
+        "4242424242424242": "card", "4242 4242 4242 4242": "card", "3782-822463-10005": "card", "1999-12-31": "date", "12/31/1980": "date", "31.12.1980": "date",
+        "+1 (609) 555-7932": "phone", "020 7946 0958": "phone", "609-555-7932": "phone", "jo.72@mail3.example.com": "mail", "10.20.30.40": "address", "7": None, "12345": None,
+    }
+    alone = {x: pseudonymised(x, KEY)[0] for x in values}
+    wrong = [
+        (x, y, new) for x in values for y in values
+        if (new := pseudonymised(f"from {x} {y} to", KEY)[0]) != f"from {alone[x]} {alone[y]} to"
+    ]
+    assert not wrong, wrong
+
+
+def test_tables_of_numbers_stay():
+    text = " ".join(str(x * 37 % 100) for x in range(500))
+    assert pseudonymised(text, KEY) == (text, [])
+
+
+def test_long_texts_take_linear_time():
+    for text in ("0123456789abcdef" * 60_000, "a.b-" * 250_000, "1 " * 300_000):
+        began = time.process_time()
+        pseudonymised(text, KEY)
+        assert time.process_time() - began < 10
