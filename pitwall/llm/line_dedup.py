@@ -190,13 +190,13 @@ def _whole_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _compared(units: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) that join all lines alike within each unit of ``units`` (unit, digest, component)."""
+    """Links (a, b) between components that hold lines alike, for all lines of each unit of ``units`` (unit, digest, component)."""
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_units(batches):
-            digest = rows["digest"].to_numpy()
-            a, b = links_within(rows["line"].to_pylist(), rows["unit"].to_numpy(), rows["component"].to_numpy(), least)
-            yield pa.RecordBatch.from_arrays([pa.array(digest[a]), pa.array(digest[b])], ["a", "b"])
+            component = rows["component"].to_numpy()
+            a, b = links_within(rows["line"].to_pylist(), rows["unit"].to_numpy(), component, least)
+            yield pa.RecordBatch.from_arrays([pa.array(component[a]), pa.array(component[b])], ["a", "b"])
 
     rows = units.select("unit", "digest", "component").join(texts, "digest").repartition("unit").sortWithinPartitions("unit")
     return stored(rows.mapInArrow(compared, "a long, b long"), "line-links")
@@ -225,8 +225,7 @@ def linked(alike: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     the lines outside its largest component with every block."""
     at = lambda of: F.pmod(F.xxhash64("digest"), F.col(of)).cast("int")
     unit = F.xxhash64("band", "block", "part").alias("unit")
-    own = texts.select("digest", F.col("digest").alias("component"), F.length("line").alias("size"))
-    lines, links = stored(own, "line-components"), None
+    lines = stored(texts.select("digest", F.col("digest").alias("component"), F.length("line").alias("size")), "line-components")
     for step in ("some bands", "all bands", "across blocks"):
         apart = _apart(alike.where(F.pmod("band", F.lit(FIRST)) == 0) if step == "some bands" else alike, lines)
         if step == "across blocks":
@@ -236,14 +235,12 @@ def linked(alike: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             apart = members.unionByName(outside)
         else:
             apart = apart.withColumn("block", at("blocks")).withColumn("part", F.lit(0))
-        new = _compared(apart.select(unit, "digest", "component"), texts, least)
-        if new.isEmpty():
-            continue
-        links = links.union(new) if links else new
-        groups = stored(components(links).withColumnRenamed("node", "digest"), "line-groups")
-        joined = joined_small(own.drop("component"), groups, ["digest"], "left")
-        lines = stored(joined.select("digest", F.coalesce("component", "digest").alias("component"), "size"), "line-components")
-    return groups if links else lines.select("digest", "component").where("false")
+        links = _compared(apart.select(unit, "digest", "component"), texts, least)
+        if not links.isEmpty():
+            joined = stored(components(links).toDF("component", "whole"), "joined-components")
+            lines = joined_small(lines, joined, ["component"], "left").select("digest", F.coalesce("whole", "component").alias("component"), "size")
+            lines = stored(lines, "line-components")
+    return lines.select("digest", "component")
 
 
 def without_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
