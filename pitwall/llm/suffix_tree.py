@@ -31,7 +31,9 @@ FREQUENT, PLACES = 1_500_000, 22
 #: Words whose counts every executor holds.
 COMMON = 50_000
 #: Words and runs counted in a task's memory before they are handed on.
-HELD, HELD_RUNS = 400_000, 3_000_000
+HELD, HELD_RUNS = 200_000, 1_000_000
+#: Bytes of text that a task takes up at a time, and rows that it hands on at a time.
+SLICE, ROWS = 500_000, 100_000
 END = b"\n"
 
 
@@ -88,39 +90,45 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words: Counter[bytes] = Counter()
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def rows(run: bool, *columns: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), run)), *map(pa.array, columns)], ["run", "key", "n", "seen"])
+    def rows(run: bool, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(columns[0]), ROWS):
+            part = [pa.array(x[start : start + ROWS]) for x in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part[0]), run)), *part], ["run", "key", "n", "seen"])
 
-    def hashed() -> pa.RecordBatch:
+    def hashed() -> Iterator[pa.RecordBatch]:
         counts = np.fromiter(words.values(), np.int64, len(words))
         return rows(False, np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64), counts, counts)
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
-        key, place = np.unique(np.concatenate([x for x, _ in held]), return_inverse=True)
-        return key, np.bincount(place, np.concatenate([n for _, n in held])).astype(np.int64)
-
-    def summed(key: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+        key, count = (np.concatenate(x) for x in zip(*held, strict=True))
+        held.clear()
+        order = np.argsort(key)
+        key, count = key[order], count[order]
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+        return key[first], np.add.reduceat(count, first) if len(key) else count
+
+    def summed(key: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
         run, first = np.unique(key >> 1, return_index=True)
         return rows(True, run, np.add.reduceat(count * (key & 1), first), np.add.reduceat(count, first))
 
-    for batch in in_slices(batches, "text"):
+    for batch in in_slices(batches, "text", SLICE):
         texts = [tokens(x) for x in batch.column("text").to_pylist()]
         trained = batch.column("trained").to_numpy(zero_copy_only=False).astype(np.int64)
         for x in compress(texts, trained):
             words.update(x)
         if len(words) > HELD:
-            yield hashed()
+            yield from hashed()
             words.clear()
         run, owner = runs(*stream(texts))
         # the lowest bit tells training texts
         held.append(np.unique(run << 1 | trained[owner], return_counts=True))
         if sum(len(x) for x, _ in held) > HELD_RUNS:
-            held = [merged()]
+            held.append(merged())
             if len(held[0][0]) > HELD_RUNS // 2:
-                yield summed(*held.pop())
-    yield hashed()
+                yield from summed(*held.pop())
+    yield from hashed()
     if held:
-        yield summed(*merged())
+        yield from summed(*merged())
 
 
 def _chances(runs: DataFrame) -> DataFrame:
@@ -196,7 +204,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         logs: dict[bytes, float | None] = {}
         row = TaskContext.get().partitionId() << 36
         digest = lambda w: xxhash.xxh64_intdigest(w) - (xxhash.xxh64_intdigest(w) >> 63 << 64)
-        for batch in in_slices(batches, "text"):
+        for batch in in_slices(batches, "text", SLICE):
             texts = [tokens(x) for x in batch.column("text").to_pylist()]
             if len(logs) > HELD:
                 logs.clear()
