@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import tables as store
-from pitwall.plans import analytics, entries, history, laps, presentation, quality, reports, versions
+from pitwall.plans import analytics, entries, forecast, history, laps, presentation, quality, reports, strategy, versions
 from pitwall.plans import pipeline as pipe
 from pitwall.plans.ingest import DEFAULT_DATA_SOURCE
 from pitwall.plans.layout import APPLIED, Warehouse
@@ -255,11 +255,15 @@ stint_pace = _on_feeds(laps.stint_pace)
 race_entry_summary = _on_feeds(entries.race_entry_summary)
 feed_disagreements = _on_feeds(entries.feed_disagreements)
 standings_by_round = _on_feeds(entries.standings_by_round)
+undercut_outcomes = _on_feeds(strategy.undercut_outcomes)
+prerace_features = _on_feeds(forecast.prerace_features)
+season_forecast = _on_feeds(forecast.season_forecast)
 approx_lap_time_quantiles = _on_feeds(laps.approx_lap_time_quantiles)
 approx_heavy_hitter_drivers = _on_feeds(laps.approx_heavy_hitter_drivers)
 approx_distinct_drivers_per_season = _on_feeds(laps.approx_distinct_drivers_per_season)
 
 validate_delivery_keys = _on_feeds(quality.validate_delivery_keys)
+trace_results = _on_feeds(quality.trace_results)
 orphan_results = _on_feeds(quality.orphan_results)
 namesake_drivers = _on_feeds(quality.namesake_drivers)
 delivery_row_counts = _on_feeds(quality.delivery_row_counts)
@@ -360,6 +364,15 @@ def streaming_lap_leader(spark, source_dir):
     return live_lap_leader(spark, src.stream("lap_times"), f"{root}/tables", f"{root}/checkpoint")
 
 
+def streaming_race_board(spark, source_dir):
+    """Live board of every race over the streams of laps, stops and results."""
+    from pitwall.streaming.live import BOARD_ROWS, live_race_board
+
+    root = run_folder(spark, "live-board")
+    src = feeds(spark, source_dir)
+    return live_race_board(spark, {name: src.stream(name) for name in BOARD_ROWS}, f"{root}/tables", f"{root}/checkpoint")
+
+
 # ---------------------------------------------------------------- models
 
 

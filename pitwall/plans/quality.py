@@ -221,3 +221,34 @@ def classify_fact_delivery_all(feeds: FeedTables, f) -> DataFrame:
     kept = labelled.where(F.col(REASON).isNull()).drop(REASON)
     dropped = labelled.where(F.col(REASON).isNotNull())
     return classify_keys(kept, keys, REASON, keep_repeats=True).unionByName(dropped)
+
+
+def trace_results(feeds: FeedTables) -> DataFrame:
+    """Where every delivered result ended on its way into race_results, one row per delivery and result.
+
+    ``fate`` is the first that applies: ``duplicate`` (a lower resultId of the same race and driver came
+    with it), ``unknown`` (its race, circuit, driver or team did not), ``quarantined`` (no driver name, or
+    other rows for the same name and race), ``replaced`` by the delivery in ``replaced_by``, or ``current``."""
+    one_entry = Window.partitionBy("file_date", "raceId", "driverId")
+    own = ["resultId", "raceId", "driverId", "constructorId", "position", "grid", "fastestLap", "time", "points"]
+    results = feeds.table("results").select("file_date", *own).distinct().withColumn("_first", F.min("resultId").over(one_entry) == F.col("resultId"))
+    races = feeds.table("races").select("file_date", "raceId", "circuitId").distinct()
+    circuits = feeds.table("circuits").select("file_date", "circuitId").distinct()
+    drivers = feeds.table("drivers").select("file_date", "driverId", full_name().alias("driver_name"), "number", "nationality").distinct()
+    teams = feeds.table("constructors").select("file_date", "constructorId", F.col("name").alias("team")).distinct()
+    known = (results.where("_first").join(races, ["file_date", "raceId"]).join(circuits, ["file_date", "circuitId"])
+             .join(drivers, ["file_date", "driverId"]).join(teams, ["file_date", "constructorId"]))
+
+    # a key is written if all its rows are equal in what race_results stores
+    key = ["driver_name", "raceId"]
+    values = F.struct("number", "nationality", "position", "team", "grid", "fastestLap", "time", "points")
+    written = known.where("driver_name is not null").groupBy(*key, "file_date").agg(F.min(values).alias("_a"), F.max(values).alias("_b")).where(F.col("_a").eqNullSafe(F.col("_b")))
+    following = F.lead("file_date").over(Window.partitionBy(*key).orderBy("file_date"))
+    written = written.select(*key, "file_date", following.alias("replaced_by"), F.lit(True).alias("_written"))
+
+    named = known.select("file_date", "resultId", *key).distinct().join(written, [*key, "file_date"], "left").select(
+        "file_date", "resultId", F.lit(True).alias("_known"), "_written", "replaced_by")
+    fate = (F.when(~F.col("_first"), "duplicate").when(F.col("_known").isNull(), "unknown").when(F.col("_written").isNull(), "quarantined")
+            .when(F.col("replaced_by").isNotNull(), "replaced").otherwise("current"))
+    return results.join(named, ["file_date", "resultId"], "left").select(
+        "file_date", "resultId", "raceId", "driverId", "points", fate.alias("fate"), "replaced_by")
