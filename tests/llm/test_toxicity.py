@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 
 import numpy as np
 
+from pitwall.llm import toxicity
 from pitwall.llm.toxicity import Tagger, lowered, score, train
 
 
@@ -44,3 +46,11 @@ def test_marginals_equal_an_enumeration_of_all_paths():
 
 def test_lower_case_keeps_places():
     assert lowered("İSTANBUL Straße") == "İstanbul straße" and lowered("ABC") == "abc"
+
+
+def test_texts_are_fitted_on_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic, weight: (os.getpid(), texts, toxic.tolist()))
+    docs = spark.createDataFrame([(2, "b"), (1, "a"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (None, 1)], "doc_id long, toxic int")
+    process, texts, toxic = toxicity.train(docs, labels)
+    assert process != os.getpid() and texts == ["a", "b", None] and toxic == [1, 0, 0]
