@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from feeds_builder import dimensions, result, write_feeds
 from pitwall import jobs
-from pitwall.plans import history
-from pitwall.plans.layout import Warehouse
-from pitwall.plans.pipeline import STORED_TABLES
+from pitwall.operators import tables as store
+from pitwall.plans import history, presentation
+from pitwall.plans.layout import APPLIED, Warehouse
+from pitwall.plans.pipeline import STORED_TABLES, replay_all_deliveries
 from pitwall.sources.readers import FeedTables
 
 DATES = ["2021-03-21", "2021-03-28", "2021-04-18", "2021-05-02"]
@@ -71,6 +72,29 @@ def test_new_changed_and_vanished_deliveries(spark, source, tmp_path):
     assert _contents(wh) == _contents(small)
 
 
+def test_due_deliveries_write_stops_once(spark, source, tmp_path, monkeypatch):
+    feeds, written = source(), []
+    write, refresh = store.overwrite_partitions, presentation.refresh_presentation
+    monkeypatch.setattr(store, "overwrite_partitions", lambda df, path, spec, **how: (written.append(spec.name), write(df, path, spec, **how)))
+    counts = lambda wh: sorted(tuple(r)[:3] for r in store.read_table(spark, wh.applied_path, APPLIED).collect())
+    one_by_one, together = Warehouse(spark, str(tmp_path / "single")), Warehouse(spark, str(tmp_path / "together"))
+    replay_all_deliveries(spark, feeds, one_by_one)
+    written.clear()
+
+    def cut_off(wh, file_date, now=None):
+        if file_date == DATES[2]:
+            raise RuntimeError("cut off")
+        return refresh(wh, file_date, now)
+
+    monkeypatch.setattr(presentation, "refresh_presentation", cut_off)
+    with pytest.raises(RuntimeError, match="cut off"):
+        history.catch_up(feeds, together)
+    assert written.count("pitstops") == 1
+    monkeypatch.setattr(presentation, "refresh_presentation", refresh)
+    assert [applied for _, _, applied in history.catch_up(feeds, together)] == [False, False, True, True]
+    assert _contents(together) == _contents(one_by_one) and counts(together) == counts(one_by_one)
+
+
 def test_withdrawn_delivery(spark, source, tmp_path):
     feeds, wh = source(), Warehouse(spark, str(tmp_path / "whole"))
     history.catch_up(feeds, wh)
