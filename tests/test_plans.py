@@ -36,3 +36,9 @@ def test_scan_reads_only_needed_columns(spark, sf):
     plan = plan_text(jobs.constructor_reliability(spark, sf))
     races_scan = [line for line in plan.splitlines() if "ReadSchema" in line and "year" in line]
     assert races_scan and all("url" not in line for line in races_scan)
+
+
+@pytest.mark.parametrize("name", ["lap_position_changes", "driver_consistency"])
+def test_laps_move_once_for_measures_by_race_and_driver(spark, sf, name):
+    plan = plan_text(getattr(jobs, name)(spark, sf))
+    assert plan.count("Exchange hashpartitioning") == 1
