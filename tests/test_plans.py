@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall import jobs
+from pitwall.plans.analytics import teammate_pairs
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 ANALYSES = ["driver_lap_pace", "leader_by_lap", "fastest_lap_per_race", "head_to_head_teammates",
@@ -42,3 +44,10 @@ def test_scan_reads_only_needed_columns(spark, sf):
 def test_laps_move_once_for_measures_by_race_and_driver(spark, sf, name):
     plan = plan_text(getattr(jobs, name)(spark, sf))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_team_of_many_drivers_is_compared_in_several_tasks(spark):
+    entered = spark.range(40).selectExpr("1L as raceId", "2020 as race_year", "7L as constructorId", "id as driverId", "int(40 - id) as positionOrder")
+    pairs = teammate_pairs(entered, tasks=8, block=10).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.driver_a, r.driver_b) for r in pairs) == [(a, b) for a in range(40) for b in range(a + 1, 40)]
+    assert all(r._b < r._a for r in pairs) and len({r.task for r in pairs}) > 2
