@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from pitwall.sources.readers import FeedTables
 #: Endings drawn for each season. The standard error of a chance is at most 0.0036, so one that is
 #: off by 0.02 is more than five standard errors out.
 ENDINGS = 20_000
+ENDINGS_TOGETHER = 250  # endings that one task adds up at a time
 
 
 def prerace_features(feeds: FeedTables) -> DataFrame:
@@ -35,6 +38,29 @@ def prerace_features(feeds: FeedTables) -> DataFrame:
     return rows.select(*results.columns, *(value.alias(name) for name, value in features.items()))
 
 
+def _champions(drawn: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """How many of some endings of a season each driver wins; ``numbers``: the races drawn for an ending.
+
+    The totals of all drivers are kept for these endings only, and each run race is added once, as
+    often as it was drawn."""
+    drivers, column = np.unique(known["driverId"].to_numpy(), return_inverse=True)
+    points, wins = known["points"].fillna(0.0).to_numpy(), known["wins"].to_numpy()
+    start = known["number"].isna().to_numpy()
+    totals = np.zeros((2, len(drivers), len(drawn)))
+    totals[0, column[start]], totals[1, column[start]] = points[start, None], wins[start, None]
+    draws = np.stack(drawn["numbers"].to_numpy())
+    times = np.stack([np.bincount(row, minlength=draws.max() + 1) for row in draws], axis=1)
+    for number, rows in known[~start].groupby("number").indices.items():
+        if number < len(times):
+            rows = np.flatnonzero(~start)[rows]
+            totals[0, column[rows]] += points[rows, None] * times[int(number)]
+            totals[1, column[rows]] += wins[rows, None] * times[int(number)]
+    first = totals[0] == totals[0].max(axis=0)
+    most = np.where(first, totals[1], -1).max(axis=0)
+    titles = (first & (totals[1] == most)).sum(axis=1)
+    return pd.DataFrame({"race_year": drawn["season"].iloc[0], "driverId": drivers, "titles": titles})[titles > 0]
+
+
 def season_forecast(feeds: FeedTables, endings: int = ENDINGS) -> DataFrame:
     """Expected final points and chance of the title for every driver of an unfinished season.
 
@@ -60,15 +86,20 @@ def season_forecast(feeds: FeedTables, endings: int = ENDINGS) -> DataFrame:
     sure = bounds.groupBy("race_year").agg(F.max("least").alias("sure"))
     contenders = bounds.join(sure, "race_year").where("most >= sure").select("race_year", "driverId", "points", "wins")
 
-    ending = seasons.select("*", F.explode(F.sequence(F.lit(1), F.lit(endings))).alias("ending")).repartition("race_year", "ending")
-    draws = ending.select("race_year", "ending", "run", F.explode(F.sequence(F.lit(1), F.col("races_to_come"))).alias("draw"))
-    drawn = draws.select("race_year", "ending", F.pmod(F.xxhash64("race_year", "ending", "draw"), "run").alias("number")).join(run, ["race_year", "number"])
-    repeated = scored.select("race_year", "raceId", "driverId", "points", "wins").join(contenders.select("race_year", "driverId"), ["race_year", "driverId"], "left_semi")
-    gains = drawn.join(repeated, ["race_year", "raceId"]).select("race_year", "ending", "driverId", "points", "wins")
-    held = ending.select("race_year", "ending").join(contenders, "race_year").select("race_year", "ending", "driverId", "points", "wins")
-    totals = held.unionByName(gains).groupBy("race_year", "ending", "driverId").agg(F.struct(F.sum("points"), F.sum("wins")).alias("total"))
-    champion = F.col("total") == F.max("total").over(Window.partitionBy("race_year", "ending"))
-    titles = totals.withColumn("champion", champion).where("champion").groupBy("race_year", "driverId").agg((F.count(F.lit(1)) / endings).alias("title_chance"))
+    every = F.sequence(F.lit(0), F.lit((endings - 1) // ENDINGS_TOGETHER))
+    number = F.col("part") * ENDINGS_TOGETHER
+    ending = seasons.select("*", F.explode(every).alias("part")).select(
+        "*", F.explode(F.sequence(number + 1, F.least(number + ENDINGS_TOGETHER, F.lit(endings)))).alias("ending"))
+    draw = lambda n: F.pmod(F.xxhash64("race_year", "ending", n), "run").cast("int")
+    drawn = ending.select(F.col("race_year").alias("season"), "part", F.transform(F.sequence(F.lit(1), "races_to_come"), draw).alias("numbers"))
+    # what each contender has, and what each run race brings again when it is drawn
+    gains = scored.join(run, ["race_year", "raceId"]).join(contenders.select("race_year", "driverId"), ["race_year", "driverId"], "left_semi")
+    known = contenders.select("race_year", F.lit(None).cast("int").alias("number"), "driverId", "points", "wins").unionByName(
+        gains.select("race_year", "number", "driverId", "points", "wins"))
+    known = known.select("*", F.explode(every).alias("part"))
+    won = drawn.groupBy("season", "part").cogroup(known.groupBy("race_year", "part")).applyInPandas(
+        _champions, "race_year int, driverId bigint, titles bigint")
+    titles = won.groupBy("race_year", "driverId").agg((F.sum("titles") / endings).alias("title_chance"))
     return drivers.join(titles, ["race_year", "driverId"], "left").select(
         "race_year", "driverId", "points", "races_to_come", (F.col("points") + F.col("races_to_come") * F.col("points") / F.col("run")).alias("expected_points"),
         F.coalesce("title_chance", F.lit(0.0)).alias("title_chance"))

@@ -3,8 +3,11 @@
 import datetime as dt
 from itertools import product
 
+import numpy as np
+import pandas as pd
+
 from feeds_builder import dimensions, result, write_feeds
-from pitwall.plans.forecast import prerace_features, season_forecast
+from pitwall.plans.forecast import _champions, prerace_features, season_forecast
 from pitwall.plans.quality import trace_results
 from pitwall.plans.strategy import undercut_outcomes
 from pitwall.sources.readers import FeedTables
@@ -82,3 +85,12 @@ def test_every_result_has_one_fate(spark, tmp_path):
     assert got == [
         (D1, 1, "replaced", D2), (D1, 2, "duplicate", None), (D1, 3, "current", None), (D1, 4, "unknown", None), (D1, 5, "unknown", None),
         (D1, 6, "quarantined", None), (D1, 7, "quarantined", None), (D1, 8, "quarantined", None), (D2, 1, "current", None), (D2, 9, "current", None)]
+
+
+def test_endings_are_added_up_by_how_often_a_race_is_drawn():
+    drawn = pd.DataFrame({"season": 2021, "numbers": [np.array([0] * 5000), np.array([1] * 4999 + [0]), np.array([1, 0] * 2500)]})
+    # driver 1 leads and wins race 0; driver 2 wins race 1; driver 3 has as many points as driver 1 but fewer wins
+    known = pd.DataFrame([(None, 1, 10.0, 1), (None, 2, 9.0, 1), (None, 3, 10.0, 0), (0, 1, 5.0, 1), (0, 3, 5.0, 0), (1, 2, 5.0, 1)],
+                         columns=["number", "driverId", "points", "wins"])
+    won = _champions(drawn, known)
+    assert list(won.itertuples(index=False, name=None)) == [(2021, 1, 2), (2021, 2, 1)]
