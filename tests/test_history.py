@@ -95,6 +95,17 @@ def test_due_deliveries_write_stops_once(spark, source, tmp_path, monkeypatch):
     assert _contents(together) == _contents(one_by_one) and counts(together) == counts(one_by_one)
 
 
+def test_due_deliveries_write_every_table_once(spark, source, tmp_path, monkeypatch):
+    written, refresh, overwrite = [], store.refresh, store.overwrite_partitions
+    monkeypatch.setattr(store, "refresh", lambda df, path, spec: (written.append(spec.name), refresh(df, path, spec)))
+    monkeypatch.setattr(store, "overwrite_partitions", lambda df, path, spec, **how: (written.append(spec.name), overwrite(df, path, spec, **how)))
+    wh = Warehouse(spark, str(tmp_path / "tables"))
+    history.catch_up(source(dates=DATES[:3]), wh)
+    empty = {"laptimes", "qualifying"}
+    assert {name: written.count(name) for name in STORED_TABLES} == {name: int(name not in empty) for name in STORED_TABLES}
+    assert wh.read("race_results").count() == 6
+
+
 def test_withdrawn_delivery(spark, source, tmp_path):
     feeds, wh = source(), Warehouse(spark, str(tmp_path / "whole"))
     history.catch_up(feeds, wh)
